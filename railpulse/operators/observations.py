@@ -45,6 +45,11 @@ def with_poll_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def parsed_records(records: DataFrame) -> DataFrame:
+    """All records, repeats included, with parsed poll time and service date (NULL if bad)."""
+    return with_poll_fields(records)
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """Records that can be keyed, each exact repeat once.
 

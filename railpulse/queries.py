@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import marts, observations, star
+from railpulse.operators import marts, observations, reports, star
 from railpulse.sources.snapshots import read_snapshot_records
 
 
@@ -158,11 +158,86 @@ def trip_last_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trip: the delay at its furthest reached stop, with its route endpoints."""
+    """Per trip with a known delay: the delay at its furthest reached stop and its endpoints."""
     batch = _batch(spark, data_dir)
     series = marts.stop_delay_series(marts.fact_rows(batch.observations))
     return marts.trip_delays(series, batch.tables["train_dim"])
 
 
-def entry_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])
+# --- punctuality reports ------------------------------------------------------------------
+
+
+def delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_rate(trip_delays(spark, data_dir))
+
+
+def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.worst_routes(trip_delays(spark, data_dir))
+
+
+def station_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return reports.station_delays(series, batch.tables["station_dim"])
+
+
+def delay_rate_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_rate_by_date(trip_delays(spark, data_dir))
+
+
+def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_rate_by_weekday(trip_delays(spark, data_dir))
+
+
+def train_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.train_punctuality(trip_delays(spark, data_dir))
+
+
+def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hourly_delay_profile(_series(spark, data_dir))
+
+
+def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.delay_distribution(trip_delays(spark, data_dir))
+
+
+def segment_delay_gained(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.segment_delay_gained(_series(spark, data_dir))
+
+
+def worst_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.worst_segments(_series(spark, data_dir))
+
+
+def terminus_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return reports.terminus_punctuality(series, batch.stops)
+
+
+def origin_departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.origin_departure_delays(_series(spark, data_dir))
+
+
+def dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dwell_times(_series(spark, data_dir))
+
+
+def trip_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return reports.trip_travel_times(series, batch.stops)
+
+
+def approx_station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_station_delay_quantiles(_series(spark, data_dir))
+
+
+def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_route_delay_quantiles(trip_delays(spark, data_dir))
+
+
+def approx_distinct_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_distinct_trips_per_day(
+        observations.parsed_records(_records(spark, data_dir))
+    )
