@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import marts, observations, reports, star
-from railpulse.sources.snapshots import read_snapshot_records
+from railpulse.operators import marts, observations, quality, reports, star
+from railpulse.sources import lake, payloads
+from railpulse.sources.snapshots import read_snapshot_records, read_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +242,87 @@ def approx_distinct_trips_per_day(spark: SparkSession, data_dir: str) -> DataFra
     return reports.approx_distinct_trips_per_day(
         observations.parsed_records(_records(spark, data_dir))
     )
+
+
+# --- data quality -------------------------------------------------------------------------
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_records(_records(spark, data_dir))
+
+
+def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.station_name_conflicts(observations.parsed_records(_records(spark, data_dir)))
+
+
+def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.poll_gaps(observations.poll_labels(_records(spark, data_dir)))
+
+
+def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.schedule_changes(observations.valid_records(_records(spark, data_dir)))
+
+
+def vanished_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = _records(spark, data_dir)
+    batch = star.star_schema(records)
+    latest = observations.parsed_records(records).agg(F.max("collected_at_t").alias("latest"))
+    return quality.vanished_trips(batch.observations, batch.stops, latest)
+
+
+def stale_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.stale_positions(observations.valid_records(_records(spark, data_dir)))
+
+
+def trip_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trip_speed_profile(observations.valid_records(_records(spark, data_dir)))
+
+
+def estimate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return quality.estimate_revisions(batch.observations, series)
+
+
+def estimate_accuracy_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return quality.estimate_accuracy_by_horizon(batch.observations, series)
+
+
+# --- landing folder and raw responses ----------------------------------------------------
+
+
+def _lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "lake_files")
+
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_payloads")
+
+
+def new_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake.new_lake_files(_lake(spark, data_dir))
+
+
+def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake.landing_lag(_lake(spark, data_dir))
+
+
+def archive_consumed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves that archive every waiting snapshot file (the plan; nothing is moved here)."""
+    return lake.archive_plan(_lake(spark, data_dir)).select("object_id", "from_path", "to_path")
+
+
+def snapshot_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.stamp(_payloads(spark, data_dir)).select(
+        "file_name", "collected_at", "collected_at_t"
+    )
+
+
+def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.payload_rejects(_payloads(spark, data_dir))
+
+
+def snapshot_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payloads.normalized_summary(_payloads(spark, data_dir))

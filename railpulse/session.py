@@ -43,14 +43,15 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
+
+    Without one, the session's warehouse folder is used, which a cluster also shares.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can read"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_railpulse_scratch"
     return root.rstrip("/")
 
 
