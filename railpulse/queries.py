@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from railpulse.operators import marts, observations, quality, reports, star
 from railpulse.sources import lake, payloads
+from railpulse.plans.refresh import load_staging
+from railpulse.schemas import STAR_TABLES
+from railpulse.session import scratch_path
 from railpulse.sources.snapshots import read_snapshot_records, read_table
+from railpulse.sources.warehouse import Warehouse
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,3 +330,17 @@ def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.normalized_summary(_payloads(spark, data_dir))
+
+
+# --- staging load -------------------------------------------------------------------------
+
+
+def load_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all snapshot records as one batch into fresh staging tables; returns row counts.
+
+    The tables go to a new folder under the session's checkpoint folder.
+    """
+    root = scratch_path(spark, "staging")
+    wh = Warehouse(spark, root)
+    load_staging(wh, _records(spark, data_dir), f"{root}/_work")
+    return wh.count_rows("staging", STAR_TABLES)
