@@ -82,6 +82,9 @@ MERGE_KEYS = {
 PARTITION_COLUMNS = {
     "train_position_fact": ["train_instance_date"],
     "train_time_fact": ["train_instance_date"],
+    "time_series_train": ["train_instance_date"],
+    "observations": ["train_instance_date"],
+    "first_arrivals": ["train_instance_date"],
 }
 CLUSTER_COLUMNS = {
     "train_time_fact": ["train_id", "train_instance_date"],
