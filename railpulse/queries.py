@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import marts, observations, quality, reports, star
+from railpulse.operators import marts, network, observations, quality, reports, star
 from railpulse.sources import lake, payloads
 from railpulse.plans.refresh import load_staging
 from railpulse.schemas import STAR_TABLES
@@ -344,3 +344,18 @@ def load_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, root)
     load_staging(wh, _records(spark, data_dir), f"{root}/_work")
     return wh.count_rows("staging", STAR_TABLES)
+
+
+# --- station network ------------------------------------------------------------------------
+
+
+def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.network_components(_batch(spark, data_dir).stops)
+
+
+def fastest_scheduled_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.fastest_paths(_batch(spark, data_dir).stops)
+
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.missed_connections(_series(spark, data_dir))

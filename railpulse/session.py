@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/railpulse/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df, spark: SparkSession, name: str):
+    """Materialises ``df`` durably and returns a DataFrame reading it back.
+
+    Uses the reliable ``checkpoint()`` when a checkpoint folder is set, else writes a Parquet
+    table under the scratch root; either survives the loss of an executor.
+    """
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
