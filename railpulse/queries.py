@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railpulse.operators import marts, network, observations, quality, reports, star
 from railpulse.sources import lake, payloads
+from railpulse.plans.collect import collect_payloads
 from railpulse.plans.refresh import load_staging
 from railpulse.schemas import STAR_TABLES
 from railpulse.session import scratch_path
@@ -359,3 +360,10 @@ def fastest_scheduled_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.missed_connections(_series(spark, data_dir))
+
+
+def reshape_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands each accepted raw response as a snapshot file (in a fresh folder under the
+    checkpoint root) and quarantines the rest; returns the status of every response."""
+    root = scratch_path(spark, "collect")
+    return collect_payloads(_payloads(spark, data_dir), f"{root}/lake", f"{root}/quarantine")
