@@ -15,6 +15,12 @@ from railpulse.schemas import TRIP_KEY
 from railpulse.session import cut_lineage
 
 
+def _materialise(df: DataFrame, spark, name: str, round_no: int) -> DataFrame:
+    """Materialises an iteration's result durably, so each round's plan (and the
+    recomputation after a lost executor) stays one round long."""
+    return cut_lineage(df, spark, f"{name}-{round_no}")
+
+
 def consecutive_stops(stops: DataFrame) -> DataFrame:
     """Pairs of a trip's stops at numbers k and k+1, with their schedules."""
     a = stops.select(
@@ -36,7 +42,8 @@ def network_components(stops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Each station code with the smallest code of its connected part and the part's size.
 
     Minimum-label propagation over undirected links: every round a code takes the smallest
-    label among itself and its neighbours, until no label changes.
+    label among itself, its neighbours and its label's own label (a pointer jump, which
+    shortens long chains to a logarithmic number of rounds), until no label changes.
     """
     spark = stops.sparkSession
     pairs = consecutive_stops(stops).select("from_code", "to_code").distinct()
@@ -48,19 +55,27 @@ def network_components(stops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     links = cut_lineage(links, spark, "network-links")
     labels = stops.select(F.col("code")).distinct().withColumn("label", F.col("code"))
     labels = cut_lineage(labels, spark, "network-labels")
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offered = links.join(labels.withColumnRenamed("code", "src"), "src").select(
             F.col("dst").alias("code"), F.col("label").alias("offer")
         )
         best = offered.groupBy("code").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "code", "left").select(
-            "code", F.least("label", F.coalesce("offer", "label")).alias("label")
+        hop = labels.select(F.col("code").alias("label"), F.col("label").alias("jump"))
+        updated = (
+            labels.join(best, "code", "left")
+            .join(hop, "label", "left")
+            .select(
+                "code",
+                F.least("label", F.coalesce("offer", "label"), F.coalesce("jump", "label")).alias("new"),
+                "label",
+            )
+            .select(
+                "code", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("moved")
+            )
         )
-        updated = cut_lineage(updated, spark, "network-labels")
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "code").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = updated
+        updated = _materialise(updated, spark, "network-labels", round_no)
+        changed = updated.where(F.col("moved")).limit(1).count()
+        labels = updated.drop("moved")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
@@ -95,20 +110,21 @@ def fastest_paths(stops: DataFrame) -> DataFrame:
     dist = busiest_station(stops).select("code", F.lit(0).cast("long").alias("seconds"))
     dist = cut_lineage(dist, spark, "paths-dist")
     n_codes = stops.select("code").distinct().count()
-    for _ in range(max(n_codes, 1)):
-        reached = segments.join(dist.withColumnRenamed("code", "from_code").withColumnRenamed("seconds", "d"), "from_code")
+    for round_no in range(1, max(n_codes, 1) + 1):
+        reached = segments.join(
+            dist.withColumnRenamed("code", "from_code").withColumnRenamed("seconds", "d"), "from_code"
+        )
         offers = reached.select(
             F.col("to_code").alias("code"), (F.col("d") + F.col("seconds")).alias("offer")
         ).groupBy("code").agg(F.min("offer").alias("offer"))
         updated = dist.join(offers, "code", "full_outer").select(
             "code",
             F.least(F.coalesce("seconds", "offer"), F.coalesce("offer", "seconds")).alias("seconds"),
+            (F.col("seconds").isNull() | (F.col("offer") < F.col("seconds"))).alias("moved"),
         )
-        updated = cut_lineage(updated, spark, "paths-dist")
-        changed = updated.join(dist.withColumnRenamed("seconds", "old"), "code", "left").where(
-            F.col("old").isNull() | (F.col("seconds") != F.col("old"))
-        ).limit(1).count()
-        dist = updated
+        updated = _materialise(updated, spark, "paths-dist", round_no)
+        changed = updated.where(F.col("moved")).limit(1).count()
+        dist = updated.drop("moved")
         if changed == 0:
             break
     return dist.select("code", (F.col("seconds") / F.lit(60.0)).alias("minutes"))

@@ -58,10 +58,9 @@ def valid_records(records: DataFrame) -> DataFrame:
     a whole-row ``distinct`` keeps one copy.
     """
     cols = [c for c in RECORD_COLUMNS if c in records.columns]
+    keyed = F.col("train_id").isNotNull() & F.col("collected_at").isNotNull()
     return with_poll_fields(
-        records.where(
-            F.col("collected_at").isNotNull() & F.col("instance").isNotNull()
-        ).select(*cols).distinct()
+        records.where(keyed & F.col("instance").isNotNull()).select(*cols).distinct()
     ).where(F.col("collected_at_t").isNotNull() & F.col("train_instance_date").isNotNull())
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import marts, network, observations, quality, reports, star
+from railpulse.operators import forecast, marts, network, observations, quality, reports, star
 from railpulse.sources import lake, payloads
 from railpulse.plans.collect import collect_payloads
 from railpulse.plans.refresh import load_staging
@@ -367,3 +367,18 @@ def reshape_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint root) and quarantines the rest; returns the status of every response."""
     root = scratch_path(spark, "collect")
     return collect_payloads(_payloads(spark, data_dir), f"{root}/lake", f"{root}/quarantine")
+
+
+# --- forecasts ----------------------------------------------------------------------------
+
+
+def arrival_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return forecast.arrival_delay_forecast(batch.observations, series)
+
+
+def terminus_lateness_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return forecast.terminus_lateness_classifier(series, batch.stops)

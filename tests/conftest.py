@@ -27,7 +27,12 @@ def data_root() -> str:
 def spark():
     from railpulse.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4, app_name="railpulse-tests")
+    session = build_session(
+        "local[4]",
+        shuffle_partitions=4,
+        app_name="railpulse-tests",
+        extra={"spark.driver.memory": "8g"},
+    )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="railpulse-ckpt-"))
