@@ -41,37 +41,33 @@ def consecutive_stops(stops: DataFrame) -> DataFrame:
 def network_components(stops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Each station code with the smallest code of its connected part and the part's size.
 
-    Minimum-label propagation over undirected links: every round a code takes the smallest
-    label among itself, its neighbours and its label's own label (a pointer jump, which
-    shortens long chains to a logarithmic number of rounds), until no label changes.
+    Codes are linked when some trip has them at consecutive stop numbers. A trip's stops are
+    numbered 1..n without gaps, so all codes of one trip are connected; the search therefore
+    propagates labels over distinct stop lists (routes) instead of single links: each round,
+    every route takes the smallest label of its codes and every code the smallest label of
+    its routes. Whole routes merge in one round, so the number of rounds is the number of
+    route-to-route hops, not the length of the longest line.
     """
     spark = stops.sparkSession
-    pairs = consecutive_stops(stops).select("from_code", "to_code").distinct()
-    links = (
-        pairs.select(F.col("from_code").alias("src"), F.col("to_code").alias("dst"))
-        .unionByName(pairs.select(F.col("to_code").alias("src"), F.col("from_code").alias("dst")))
+    routes = (
+        stops.groupBy(*TRIP_KEY)
+        .agg(F.array_sort(F.collect_set("code")).alias("codes"))
+        .select("codes")
         .distinct()
+        .withColumn("route", F.xxhash64("codes"))
     )
-    links = cut_lineage(links, spark, "network-links")
-    labels = stops.select(F.col("code")).distinct().withColumn("label", F.col("code"))
+    members = cut_lineage(
+        routes.select("route", F.explode("codes").alias("code")), spark, "network-members"
+    )
+    labels = members.select("code").distinct().withColumn("label", F.col("code"))
     labels = cut_lineage(labels, spark, "network-labels")
     for round_no in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("code", "src"), "src").select(
-            F.col("dst").alias("code"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("code").agg(F.min("offer").alias("offer"))
-        hop = labels.select(F.col("code").alias("label"), F.col("label").alias("jump"))
-        updated = (
-            labels.join(best, "code", "left")
-            .join(hop, "label", "left")
-            .select(
-                "code",
-                F.least("label", F.coalesce("offer", "label"), F.coalesce("jump", "label")).alias("new"),
-                "label",
-            )
-            .select(
-                "code", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("moved")
-            )
+        route_min = members.join(labels, "code").groupBy("route").agg(F.min("label").alias("offer"))
+        best = members.join(route_min, "route").groupBy("code").agg(F.min("offer").alias("offer"))
+        updated = labels.join(best, "code", "left").select(
+            "code",
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            (F.col("offer") < F.col("label")).alias("moved"),
         )
         updated = _materialise(updated, spark, "network-labels", round_no)
         changed = updated.where(F.col("moved")).limit(1).count()
