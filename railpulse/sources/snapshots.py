@@ -47,3 +47,31 @@ def read_snapshot_files(
         .json(paths)
         .withColumn("file_name", base_name(F.col("_metadata.file_path")))
     )
+
+
+def scan_waiting_files(spark: SparkSession, landing_root: str, listing: DataFrame | None = None) -> DataFrame:
+    """The snapshot files waiting in the landing folder, read with the declared schema.
+
+    One row per distinct record (a file's repeated rows count once), with ``n_stops`` (NULL
+    when ``times`` is absent). With a ``listing`` of the folder's objects, only files the
+    listing names as waiting ``*.json`` objects are kept.
+    """
+    records = read_snapshot_files(spark, f"{landing_root.rstrip('/')}/datafiles/*.json")
+    if listing is not None:
+        waiting = listing.where(
+            F.col("path").startswith("datafiles/") & F.col("path").endswith(".json")
+        ).select(base_name(F.col("path")).alias("file_name")).distinct()
+        records = records.join(waiting, "file_name", "left_semi")
+    return records.distinct().select(
+        "file_name",
+        "train_id",
+        "collected_at",
+        "instance",
+        "from",
+        "to",
+        "arrived",
+        "departed",
+        "lat",
+        "lng",
+        F.when(F.col("times").isNotNull(), F.size("times")).cast("int").alias("n_stops"),
+    )
