@@ -10,18 +10,23 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+FOLDERS = [_HERE, _HERE.parent / "sources"]
 
 
 def reference_sql(name: str, folder: Path | None = None) -> str:
-    """The statement ``<name>.sql`` with the shared definitions put in place."""
-    where = folder or _HERE
-    text = (where / f"{name}.sql").read_text()
+    """The statement ``<name>.sql`` (beside the operators or the sources) with the shared
+    definitions put in place."""
+    candidates = [folder] if folder else FOLDERS
+    path = next(p / f"{name}.sql" for p in candidates if (p / f"{name}.sql").exists())
+    text = path.read_text()
     if "{base}" in text:
         base = (_HERE / "observations_base.sql").read_text()
         text = text.replace("{base}", base)
     return text
 
 
-def available(folder: Path | None = None) -> list[str]:
-    where = folder or _HERE
-    return sorted(p.stem for p in where.glob("*.sql") if p.stem != "observations_base")
+def available() -> list[str]:
+    """Names of all statements."""
+    return sorted(
+        p.stem for where in FOLDERS for p in where.glob("*.sql") if p.stem != "observations_base"
+    )
