@@ -214,7 +214,13 @@ class Refresh:
         return sorted(i.base_name for i in listing if i.type == pafs.FileType.File and i.base_name.endswith(".json"))
 
     def _consumed(self, steps: dict[int, set[str]]) -> set[str]:
-        done = [b for b, s in steps.items() if "committed" in s]
+        """Files of committed batches that are not archived yet (so still waiting on disk).
+
+        Archived files have left the landing folder, so the set stays small however long the
+        history; a file delivered again after archiving is simply loaded again, which the
+        keyed merges make harmless.
+        """
+        done = [b for b, s in steps.items() if "committed" in s and "archived" not in s]
         if not done:
             return set()
         paths = [self._manifest_path(b) for b in done]
@@ -230,10 +236,11 @@ class Refresh:
             batch_id = max(unfinished)
             files = [r.file_name for r in self.spark.read.parquet(self._manifest_path(batch_id)).collect()]
         else:
+            self._archive_committed(steps)
+            steps = self.steps()
             consumed = self._consumed(steps)
             files = [f for f in self.waiting_files() if f not in consumed]
             if not files:
-                self._archive_committed(steps)
                 return None
             batch_id = max(steps, default=0) + 1
             manifest = self.spark.createDataFrame([(f,) for f in files], "file_name string")
