@@ -128,7 +128,7 @@ def update_marts(wh: Warehouse, work_dir: str) -> None:
     batch = wh.read_staging("train_time_fact")
     trips = touched_trips(batch)
     dates = _dates(batch)
-    core_fact = wh.read("core", "train_time_fact")
+    core_fact = wh.read("core", "train_time_fact").where(F.col("train_instance_date").isin(dates))
     fact_rows = core_fact.join(trips, TRIP_KEY, "left_semi")
     recomputed = marts.stop_delay_series(fact_rows)
     old_series = wh.read("marts", "time_series_train")
@@ -144,7 +144,11 @@ def update_marts(wh: Warehouse, work_dir: str) -> None:
         )
 
     trains = wh.read("core", "train_dim")
-    new_series = wh.read("marts", "time_series_train").join(trips, TRIP_KEY, "left_semi")
+    new_series = (
+        wh.read("marts", "time_series_train")
+        .where(F.col("train_instance_date").isin(dates))
+        .join(trips, TRIP_KEY, "left_semi")
+    )
     fresh = marts.trip_last_stop(new_series, trains).select(*marts.TRIP_MART_COLUMNS, "delay_minutes")
     old_trips = wh.read("marts", "on_time_train_instance")
     if old_trips is not None:
