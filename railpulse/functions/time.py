@@ -30,12 +30,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_minute(label: Column) -> Column:
+    """A ``yyyy-MM-dd_HH_mm`` text read as a UTC minute, whatever the session time zone."""
+    return F.try_to_timestamp(F.concat(label, F.lit("Z")), F.lit(POLL_LABEL_PATTERN + "XXX"))
+
+
 def parse_poll_label(label: Column | str) -> Column:
     """Poll time of a label: the text before a third ``_`` read as a UTC minute, else NULL."""
     head = F.substring_index(_col(label), "_", 3)
-    return F.when(
-        head.rlike(POLL_LABEL_REGEX), F.try_to_timestamp(head, F.lit(POLL_LABEL_PATTERN))
-    )
+    return F.when(head.rlike(POLL_LABEL_REGEX), utc_minute(head))
 
 
 def parse_instant(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railpulse.functions.time import POLL_LABEL_PATTERN, POLL_LABEL_REGEX
+from railpulse.functions.time import POLL_LABEL_REGEX, utc_minute
 
 WAITING_PREFIX = "datafiles/"
 PROCESSED_PREFIX = "processed/"
@@ -27,7 +27,7 @@ def file_poll_time(file_name: F.Column | str) -> F.Column:
     """Poll minute of a ``trainfeed_<yyyy-MM-dd_HH_mm>.json`` name; NULL when malformed."""
     f = F.col(file_name) if isinstance(file_name, str) else file_name
     label = F.regexp_extract(f, r"trainfeed_(.*)\.json$", 1)
-    return F.when(label.rlike(POLL_LABEL_REGEX), F.try_to_timestamp(label, F.lit(POLL_LABEL_PATTERN)))
+    return F.when(label.rlike(POLL_LABEL_REGEX), utc_minute(label))
 
 
 def is_waiting_snapshot(path: F.Column | str) -> F.Column:

@@ -78,3 +78,13 @@ def test_delay_arithmetic(spark):
     got = [r[0] for r in d.select(delay_change("d", "p")).collect()]
     assert got == [4.0, None, 9.0]
     assert d.select(F.lit(1)).count() == 3
+
+
+def test_poll_labels_ignore_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        df = spark.createDataFrame([("2023-02-01_12_05",)], "v string")
+        assert df.select(F.unix_seconds(parse_poll_label("v"))).collect()[0][0] == 1675253100
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
