@@ -147,29 +147,40 @@ def explode_stops(valid: DataFrame) -> DataFrame:
     )
 
 
-def trip_stops(elements: DataFrame) -> DataFrame:
+def latest_first_order(poll: str = "collected_at_t", position: str = "array_position") -> F.Column:
+    """One long that orders observations by latest poll first, then lowest array position.
+
+    Poll times are whole minutes, so seconds times 2^20 leaves room for a million positions
+    without overflow; a single fixed-width key keeps ``max_by`` on Spark's hash aggregation.
+    """
+    return F.unix_seconds(F.col(poll)) * F.lit(1 << 20) - F.col(position).cast("long")
+
+
+def trip_stops(elements: DataFrame, with_station: bool = False) -> DataFrame:
     """Each trip's distinct stops with their schedule and stop number.
 
     Each code keeps the schedule of its observation with the latest poll, then the lowest
     array position. Codes are numbered 1..n by scheduled arrival (NULL first, so the origin
-    is 1), then scheduled departure (NULL first), then code.
+    is 1), then scheduled departure (NULL first), then code. The choice is a hash aggregate
+    over fixed-width values, partially aggregated before the shuffle; ``with_station`` also
+    carries the chosen observation's station name.
     """
-    chosen = (
-        elements.groupBy(*TRIP_KEY, "code")
-        .agg(
-            F.min_by(
-                F.struct("station", "arrival_scheduled", "departure_scheduled"),
-                F.struct((-F.unix_micros("collected_at_t")).alias("p"), F.col("array_position")),
-            ).alias("s")
-        )
-        .select(*TRIP_KEY, "code", "s.station", "s.arrival_scheduled", "s.departure_scheduled")
-    )
-    order = Window.partitionBy(*TRIP_KEY).orderBy(
+    order = latest_first_order()
+    picks = [
+        F.timestamp_micros(F.max_by(F.unix_micros("arrival_scheduled"), order)).alias("arrival_scheduled"),
+        F.timestamp_micros(F.max_by(F.unix_micros("departure_scheduled"), order)).alias(
+            "departure_scheduled"
+        ),
+    ]
+    if with_station:
+        picks.append(F.max_by("station", order).alias("station"))
+    chosen = elements.groupBy(*TRIP_KEY, "code").agg(*picks)
+    numbering = Window.partitionBy(*TRIP_KEY).orderBy(
         F.col("arrival_scheduled").asc_nulls_first(),
         F.col("departure_scheduled").asc_nulls_first(),
         F.col("code").asc(),
     )
-    return chosen.withColumn("stop_number", F.row_number().over(order).cast("int"))
+    return chosen.withColumn("stop_number", F.row_number().over(numbering).cast("int"))
 
 
 def number_elements(elements: DataFrame, stops: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ def stop_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's distinct stops with their chosen schedule and stop number."""
-    return _batch(spark, data_dir).stops.select(
+    """Each trip's distinct stops with their chosen schedule, station name and stop number."""
+    elements = _batch(spark, data_dir).elements
+    return observations.trip_stops(elements, with_station=True).select(
         "train_id",
         "train_instance_date",
         "code",
