@@ -13,7 +13,7 @@ _HERE = Path(__file__).parent
 FOLDERS = [_HERE, _HERE.parent / "sources"]
 
 
-def reference_sql(name: str, folder: Path | None = None) -> str:
+def duckdb_statement(name: str, folder: Path | None = None) -> str:
     """The statement ``<name>.sql`` (beside the operators or the sources) with the shared
     definitions put in place."""
     candidates = [folder] if folder else FOLDERS

@@ -1,4 +1,4 @@
-"""The learned forecasts, judged on trips held out from fitting."""
+"""The learned forecasts, measured on trips held out from fitting."""
 
 from __future__ import annotations
 

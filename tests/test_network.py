@@ -7,12 +7,12 @@ import heapq
 from collections import defaultdict
 
 from railpulse import queries
-from railpulse.operators.sqlfiles import reference_sql
+from railpulse.operators.sqlfiles import duckdb_statement
 from tests.compare import duck_rows
 
 
 def _trip_stops(data_dir):
-    cols, rows = duck_rows(data_dir, reference_sql("trip_stops"))
+    cols, rows = duck_rows(data_dir, duckdb_statement("trip_stops"))
     return [dict(zip(cols, r)) for r in rows]
 
 
@@ -85,7 +85,7 @@ def test_fastest_paths_match_dijkstra(spark, sf_medium):
 
 
 def test_missed_connections_match_all_pairs(spark, sf_medium):
-    cols, rows = duck_rows(sf_medium, reference_sql("stop_delay_series"))
+    cols, rows = duck_rows(sf_medium, duckdb_statement("stop_delay_series"))
     series = [dict(zip(cols, r)) for r in rows]
     want = set()
     for a in series:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from railpulse import queries
-from railpulse.operators.sqlfiles import reference_sql
+from railpulse.operators.sqlfiles import duckdb_statement
 from tests.compare import assert_same_rows, duck_rows
 
 REPORTS = [
@@ -28,15 +28,15 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, sf_medium, name):
+def test_report_matches_statement(spark, sf_medium, name):
     df = getattr(queries, name)(spark, sf_medium)
-    assert_same_rows(df, sf_medium, reference_sql(name))
+    assert_same_rows(df, sf_medium, duckdb_statement(name))
 
 
 @pytest.mark.parametrize("name", ["delay_rate", "worst_routes", "station_delays", "trip_travel_times"])
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(queries, name)(spark, odd_dir)
-    assert_same_rows(df, odd_dir, reference_sql(name))
+    assert_same_rows(df, odd_dir, duckdb_statement(name))
 
 
 def _rank_ok(values: list[float], q: float, got: float) -> bool:
@@ -55,7 +55,7 @@ def test_station_quantiles_within_rank_error(spark, sf_medium):
     got = {r.station_code: r for r in queries.approx_station_delay_quantiles(spark, sf_medium).collect()}
     _, rows = duck_rows(
         sf_medium,
-        reference_sql("stop_delay_series").replace(
+        duckdb_statement("stop_delay_series").replace(
             "FROM series", "FROM series WHERE delay_minutes IS NOT NULL"
         ),
     )
