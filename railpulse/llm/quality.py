@@ -20,6 +20,7 @@ from railpulse.session import scratch_path
 
 TRAINING_DOCS = 20_000
 FEATURES = 1 << 12
+FALSE_ALARMS = 0.005  # most that a rule may vote poor on good documents
 # Shares of a document's characters or words: poor beyond the first limit, good within the second.
 RULES = {
     "symbols": (0.04, 0.015),
@@ -61,10 +62,11 @@ def votes() -> Column:
 def agree(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
     """Likelihood that a document is good for each pattern of votes, given how often each occurs.
 
-    Accuracies start at 0.8, which settles which of the two classes is the good one.
+    Rules look for different faults, so a poor document may have one vote against it and all
+    others for it. The bound on false alarms settles which of the two classes is the good one.
     """
     rules = range(len(next(iter(patterns), "")))
-    good, right = 0.7, {(k, vote): 0.8 for k in rules for vote in "gp"}
+    good, right = 0.7, {(k, vote): 1 - FALSE_ALARMS if vote == "g" else 0.5 for k in rules for vote in "gp"}
     likely: dict[str, float] = {}
     for _ in range(rounds):
         for pattern in patterns:
@@ -81,7 +83,9 @@ def agree(patterns: dict[str, int], rounds: int = 200) -> dict[str, float]:
                 # Of the documents in the vote's own class with a vote, how many got this one.
                 own = {p: n * (likely[p] if vote == "g" else 1 - likely[p]) for p, n in patterns.items() if p[k] != "-"}
                 hits = sum(n for p, n in own.items() if p[k] == vote)
-                right[k, vote] = min(0.99, max(0.51, (hits + 0.8) / (sum(own.values()) + 1)))
+                # A rule may miss most kinds of poor documents, but hardly ever blames a good one.
+                least = 1 - FALSE_ALARMS if vote == "g" else 0.01
+                right[k, vote] = min(0.999, max(least, (hits + 0.8) / (sum(own.values()) + 1)))
     return likely
 
 
