@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railpulse.functions.delays import delay_change, delay_minutes
+from railpulse.functions.keys import record_key, route_stop_key, trip_key
 from railpulse.schemas import TRIP_KEY
 
 REACHED = "ARR"
@@ -99,6 +100,22 @@ def stop_delay_series(fact: DataFrame) -> DataFrame:
     )
 
 
+def with_trip_key(rows: DataFrame) -> DataFrame:
+    """Adds the surrogate key of each row's trip, with which historic tables are joined."""
+    return rows.withColumn(
+        "train_instance_id", trip_key(F.col("train_instance_date").cast("string"), "train_id")
+    )
+
+
+def with_record_keys(series: DataFrame) -> DataFrame:
+    """Adds the surrogate keys of the observation that each row of the stop mart keeps."""
+    return (
+        with_trip_key(series)
+        .withColumn("train_stop_id", route_stop_key("train_id", "stop_number", "station_code"))
+        .withColumn("train_stop_record_id", record_key("train_instance_id", "stop_number", "collected_at"))
+    )
+
+
 TRIP_MART_COLUMNS = [
     "train_id",
     "train_instance_date",

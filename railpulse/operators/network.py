@@ -8,6 +8,8 @@ materialised durably to keep the plan short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def consecutive_stops(stops: DataFrame) -> DataFrame:
     return a.join(b, [*TRIP_KEY, "k"])
 
 
-def network_components(stops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def network_components(stops: DataFrame) -> DataFrame:
     """Each station code with the smallest code of its connected part and the part's size.
 
     Codes are linked when some trip has them at consecutive stop numbers. A trip's stops are
@@ -61,7 +63,7 @@ def network_components(stops: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     )
     labels = members.select("code").distinct().withColumn("label", F.col("code"))
     labels = cut_lineage(labels, spark, "network-labels")
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         route_min = members.join(labels, "code").groupBy("route").agg(F.min("label").alias("offer"))
         best = members.join(route_min, "route").groupBy("code").agg(F.min("offer").alias("offer"))
         updated = labels.join(best, "code", "left").select(

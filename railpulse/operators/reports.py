@@ -149,6 +149,42 @@ def hourly_delay_profile(series: DataFrame, threshold: float = LATE_MINUTES) ->
     return agg.withColumn("late_rate", _rate("n_late", "n_arrivals"))
 
 
+def route_hour_delays(series: DataFrame, trips: DataFrame) -> DataFrame:
+    """Mean arrival delay and delay gained per route and UTC hour of the scheduled arrival."""
+    routes = trips.select(*TRIP_KEY, "departing_location", "final_arrival_destination")
+    hour = F.hour(F.to_utc_timestamp("arrival_scheduled", F.current_timezone())).cast("int")
+    return (
+        _arrivals(series)
+        .join(routes, TRIP_KEY)
+        .groupBy("departing_location", "final_arrival_destination", hour.alias("hour_utc"))
+        .agg(
+            F.count(F.lit(1)).alias("n_arrivals"),
+            F.avg("delay_minutes").alias("avg_delay"),
+            F.avg("delay_diff_minutes").alias("avg_delay_gained"),
+        )
+    )
+
+
+def dwell_overruns(series: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Per station and UTC hour: stops that took over ``threshold`` minutes longer than planned."""
+    dwell = minutes_between("arrival_eta", "departure_estimated")
+    planned = minutes_between("arrival_scheduled", "departure_scheduled")
+    hour = F.hour(F.to_utc_timestamp("arrival_scheduled", F.current_timezone())).cast("int")
+    rows = series.select("station_code", hour.alias("hour_utc"), (dwell - planned).alias("overrun"))
+    over = F.when(F.col("overrun") > threshold, F.col("overrun"))
+    return (
+        rows.where("overrun IS NOT NULL")
+        .groupBy("station_code", "hour_utc")
+        .agg(
+            F.count(F.lit(1)).alias("n_stops"),
+            F.count(over).alias("n_overruns"),
+            F.avg(over).alias("avg_overrun"),
+            F.max(over).alias("max_overrun"),
+        )
+        .where("n_overruns > 0")
+    )
+
+
 def delay_distribution(trips: DataFrame, width: int = 5) -> DataFrame:
     """Trip delays in ``width``-minute bins; ``bin_start`` is the bin's lower bound."""
     start = (F.floor(F.col("delay_minutes") / F.lit(float(width))) * F.lit(width)).cast("int")

@@ -8,6 +8,7 @@ recorded durably in a progress log under the warehouse root:
 2. ``staged``: the six staging tables are overwritten from the batch's files only.
 3. ``core``: dimensions, then facts, are merged into the core tables.
 4. ``marts``: the stop delay mart, then the trip mart, are updated for the touched trips.
+   Then what could not be loaded is added to the core table ``rejects``.
 5. ``committed``: the batch is done; only now are its files archived (``archived``).
 
 A refresh that finds an unfinished batch replays it from its manifest before taking new
@@ -33,7 +34,13 @@ from railpulse.operators.merge import (
     touched_trips,
     upsert,
 )
-from railpulse.operators.observations import explode_stops, number_elements, trip_stops, valid_records
+from railpulse.operators.observations import (
+    explode_stops,
+    number_elements,
+    record_rejects,
+    trip_stops,
+    valid_records,
+)
 from railpulse.operators.star import (
     position_fact,
     route_stop_dim,
@@ -87,23 +94,25 @@ def build_staging(spark: SparkSession, records: DataFrame, work_dir: str) -> dic
 
 
 def load_staging(wh: Warehouse, records: DataFrame, work_dir: str) -> None:
-    """Overwrites the six staging tables with one batch (facts date-partitioned)."""
+    """Overwrites the six staging tables with one batch (facts date-partitioned), and the table
+    ``record_rejects`` with the records and stops that the batch could not load."""
     for name, df in build_staging(wh.spark, records, work_dir).items():
         wh.write_staging(name, df)
+    wh.write_staging("record_rejects", record_rejects(records))
 
 
 def _dates(df: DataFrame) -> list:
     return [r[0] for r in df.select("train_instance_date").distinct().collect()]
 
 
-def merge_core(wh: Warehouse, work_dir: str, late: str = "drop") -> None:
+def merge_core(wh: Warehouse, late: str = "drop") -> None:
     """Merges the live staging tables into the core tables: dimensions first, then facts.
 
     Facts are rewritten only in the service-date partitions the batch touches.
     """
     for name in DIMENSIONS:
         merged = upsert(wh.read("core", name), wh.read_staging(name), MERGE_KEYS[name])
-        wh.publish("core", name, wh.stage(work_dir, "core", name, merged), whole=True)
+        wh.write("core", name, merged)
     for name in FACTS:
         batch = wh.read_staging(name)
         core = wh.read("core", name)
@@ -111,14 +120,19 @@ def merge_core(wh: Warehouse, work_dir: str, late: str = "drop") -> None:
         if name == "train_time_fact" and core is not None and late == "drop":
             batch = above_high_water(batch, high_water_mark(core))
             dates = _dates(batch)
-        if not dates:
+        if not dates and core is not None:
             continue
         core_part = core.where(F.col("train_instance_date").isin(dates)) if core is not None else None
         merged = upsert(core_part, batch, MERGE_KEYS[name])
-        wh.publish("core", name, wh.stage(work_dir, "core", name, merged), whole=core is None)
+        wh.write("core", name, merged, whole=core is None)
+
+
+def _trip_mart(series: DataFrame, trains: DataFrame) -> DataFrame:
+    trips = marts.trip_last_stop(series, trains).select(*marts.TRIP_MART_COLUMNS, "delay_minutes")
+    return marts.with_trip_key(trips)
 
 
-def update_marts(wh: Warehouse, work_dir: str) -> None:
+def update_marts(wh: Warehouse) -> None:
     """Updates the stop mart, then the trip mart, for the trips the live staging batch touched.
 
     The stop mart's rows of each touched trip are recomputed from all of that trip's core
@@ -130,18 +144,14 @@ def update_marts(wh: Warehouse, work_dir: str) -> None:
     dates = _dates(batch)
     core_fact = wh.read("core", "train_time_fact").where(F.col("train_instance_date").isin(dates))
     fact_rows = core_fact.join(trips, TRIP_KEY, "left_semi")
-    recomputed = marts.stop_delay_series(fact_rows)
+    recomputed = marts.with_record_keys(marts.stop_delay_series(fact_rows))
     old_series = wh.read("marts", "time_series_train")
     old_part = (
         old_series.where(F.col("train_instance_date").isin(dates)) if old_series is not None else None
     )
     series = replace_trips(old_part, recomputed, trips)
-    if dates:
-        wh.publish(
-            "marts", "time_series_train",
-            wh.stage(work_dir, "marts", "time_series_train", series),
-            whole=old_series is None,
-        )
+    if dates or old_series is None:
+        wh.write("marts", "time_series_train", series, whole=old_series is None)
 
     trains = wh.read("core", "train_dim")
     new_series = (
@@ -149,7 +159,7 @@ def update_marts(wh: Warehouse, work_dir: str) -> None:
         .where(F.col("train_instance_date").isin(dates))
         .join(trips, TRIP_KEY, "left_semi")
     )
-    fresh = marts.trip_last_stop(new_series, trains).select(*marts.TRIP_MART_COLUMNS, "delay_minutes")
+    fresh = _trip_mart(new_series, trains)
     old_trips = wh.read("marts", "on_time_train_instance")
     if old_trips is not None:
         endpoints = trains.select(
@@ -161,11 +171,18 @@ def update_marts(wh: Warehouse, work_dir: str) -> None:
             endpoints, "train_id", "left"
         ).select(*fresh.columns)
     merged = replace_trips(old_trips, fresh, trips)
-    wh.publish(
-        "marts", "on_time_train_instance",
-        wh.stage(work_dir, "marts", "on_time_train_instance", merged),
-        whole=True,
-    )
+    wh.write("marts", "on_time_train_instance", merged)
+
+
+def rebuild_marts(wh: Warehouse) -> None:
+    """Replaces both marts by ones made from the core tables alone, over all history.
+
+    For use after a change to a delay rule; rebuilding again changes nothing.
+    """
+    series = marts.stop_delay_series(wh.read("core", "train_time_fact"))
+    wh.write("marts", "time_series_train", marts.with_record_keys(series))
+    trips = _trip_mart(wh.read("marts", "time_series_train"), wh.read("core", "train_dim"))
+    wh.write("marts", "on_time_train_instance", trips)
 
 
 # --- the refresh with its progress log --------------------------------------------------------
@@ -262,12 +279,25 @@ class Refresh:
         self._log(batch_id, "staged")
         if stop_after == "staged":
             raise StopRequested(f"stopped after staging batch {batch_id}")
-        merge_core(self.wh, work, late=self.late)
+        merge_core(self.wh, late=self.late)
         self._log(batch_id, "core")
-        update_marts(self.wh, work)
+        update_marts(self.wh)
         self._log(batch_id, "marts")
+        self._keep_rejects(batch_id, records)
         self._log(batch_id, "committed")
 
+    def _keep_rejects(self, batch_id: int, records: DataFrame) -> None:
+        """Adds what the batch could not load to the rejects of all batches, once per batch.
+
+        A file from which no record could be read is listed with the reason ``no_records``.
+        """
+        manifest = self.spark.read.parquet(self._manifest_path(batch_id))
+        readable = records.where("train_id IS NOT NULL").select("file_name").distinct()
+        unread = manifest.join(readable, "file_name", "left_anti").select("file_name", F.lit("no_records").alias("reason"))
+        rejects = self.wh.read_staging("record_rejects").where("train_id IS NOT NULL")
+        rows = rejects.unionByName(unread, allowMissingColumns=True)
+        self.wh.write("core", "rejects", rows.withColumn("batch_id", F.lit(batch_id).cast("long")), whole=False)
+
     def _archive_committed(self, steps: dict[int, set[str]]) -> None:
         """Moves files of committed batches to the processed folder, if not done yet."""
         for batch_id, s in sorted(steps.items()):

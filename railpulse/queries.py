@@ -165,21 +165,48 @@ def trip_last_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trip with a known delay: the delay at its furthest reached stop and its endpoints."""
+    """Per trip: the delay at its furthest reached stop, NULL where unknown, and its endpoints."""
     batch = _batch(spark, data_dir)
     series = marts.stop_delay_series(marts.fact_rows(batch.observations))
-    return marts.trip_delays(series, batch.tables["train_dim"])
+    return marts.trip_last_stop(series, batch.tables["train_dim"]).select(
+        "train_id",
+        "train_instance_date",
+        "stop_number",
+        "station_code",
+        "arrival_eta",
+        "arrival_scheduled",
+        "delay_minutes",
+        "departing_location",
+        "final_arrival_destination",
+    )
+
+
+def _known_trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_delays(spark, data_dir).where("delay_minutes IS NOT NULL")
+
+
+def route_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean arrival delay per route and UTC hour: when each route loses time."""
+    batch = _batch(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return reports.route_hour_delays(series, marts.trip_last_stop(series, batch.tables["train_dim"]))
+
+
+def station_dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops at which trains of the regional feed stayed over five minutes too long."""
+    batch = star.star_schema(read_table(spark, data_dir, "regional_records"))
+    return reports.dwell_overruns(marts.stop_delay_series(marts.fact_rows(batch.observations)))
 
 
 # --- punctuality reports ------------------------------------------------------------------
 
 
 def delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_rate(trip_delays(spark, data_dir))
+    return reports.delay_rate(_known_trip_delays(spark, data_dir))
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.worst_routes(trip_delays(spark, data_dir))
+    return reports.worst_routes(_known_trip_delays(spark, data_dir))
 
 
 def station_delays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,15 +216,15 @@ def station_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_rate_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_rate_by_date(trip_delays(spark, data_dir))
+    return reports.delay_rate_by_date(_known_trip_delays(spark, data_dir))
 
 
 def delay_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_rate_by_weekday(trip_delays(spark, data_dir))
+    return reports.delay_rate_by_weekday(_known_trip_delays(spark, data_dir))
 
 
 def train_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.train_punctuality(trip_delays(spark, data_dir))
+    return reports.train_punctuality(_known_trip_delays(spark, data_dir))
 
 
 def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +232,7 @@ def hourly_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.delay_distribution(trip_delays(spark, data_dir))
+    return reports.delay_distribution(_known_trip_delays(spark, data_dir))
 
 
 def segment_delay_gained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +268,7 @@ def approx_station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_route_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_route_delay_quantiles(trip_delays(spark, data_dir))
+    return reports.approx_route_delay_quantiles(_known_trip_delays(spark, data_dir))
 
 
 def approx_distinct_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,9 +85,13 @@ PARTITION_COLUMNS = {
     "time_series_train": ["train_instance_date"],
     "observations": ["train_instance_date"],
     "first_arrivals": ["train_instance_date"],
+    "polled_trains": ["poll_date"],
+    "rejects": ["batch_id"],
 }
 CLUSTER_COLUMNS = {
     "train_time_fact": ["train_id", "train_instance_date"],
+    "time_series_train": ["train_id", "stop_number"],
+    "on_time_train_instance": ["train_id", "train_instance_date"],
 }
 
 STAR_TABLES = [

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from railpulse.functions.time import parse_poll_label, poll_label_from_file_name
 from railpulse.schemas import FEED_PAYLOAD, TRAIN_FIELDS
@@ -30,7 +31,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     pages, cut-off JSON, non-object values).
     """
     body = F.trim(F.col("payload"), F.lit(" \t\r\n"))
-    parsed = F.from_json(F.col("payload"), FEED_PAYLOAD)
+    # As the only element of a list, an object cannot have anything after it.
+    listed = F.from_json(
+        F.concat(F.lit("["), body, F.lit("]")), ArrayType(FEED_PAYLOAD), {"allowSingleQuotes": "false"}
+    )
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     shaped = body.startswith("{") & body.endswith("}")
     complete = F.when(
         shaped & parsed.isNotNull(),

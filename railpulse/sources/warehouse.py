@@ -1,22 +1,20 @@
 """Parquet storage of the staging, core and mart layers.
 
-Layout under one root folder:
-
-- ``staging/<table>/v-<id>/`` holds one load's staging table; ``staging/<table>/_CURRENT``
-  names the live version. A load writes a new version and then swaps the pointer with an
-  atomic rename, so a failed load leaves the previous staging tables readable.
-- ``core/<table>/`` and ``marts/<table>/`` hold the accumulated tables. Date-partitioned
-  tables are rewritten only in the partitions a merge touches (dynamic partition
-  overwrite); the rewritten partitions are first written completely to a per-batch folder
-  and published from there, so re-running an interrupted publish finishes the job.
+Every table is a folder ``<layer>/<table>/`` with one subfolder for each write, called
+``version=<id>``, and a small file ``_LIVE`` that names the table's schema and which version
+holds each of its partitions (or the whole table, if it has none). A write first completes a
+new version and then replaces ``_LIVE`` in one rename, so a failed write leaves the table as it
+was. A merge writes only the partitions that it touches. Old versions stay on disk.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from railpulse.sources.fs import filesystem
 from railpulse.schemas import CLUSTER_COLUMNS, PARTITION_COLUMNS
@@ -50,15 +48,27 @@ def path_exists(path: str) -> bool:
     return fsys.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def folders(path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    from pyarrow import fs as pafs
+
+    fsys, p = filesystem(path)
+    found = fsys.get_file_info(pafs.FileSelector(p, recursive=False))
+    return sorted(i.base_name for i in found if i.type == pafs.FileType.Directory)
+
+
 def laid_out(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
-    """The table's storage layout: repartitioned by its partition column and sorted within
-    files by its clustering columns, so Parquet statistics let readers skip row groups."""
+    """The table's storage layout: its rows dealt out by partition and sorted by its clustering
+    columns, so Parquet statistics let readers skip row groups.
+
+    A partition larger than Spark's advisory size is split over several tasks and files.
+    """
     parts = PARTITION_COLUMNS.get(name, [])
     cluster = CLUSTER_COLUMNS.get(name, [])
     if parts:
-        df = df.repartition(*parts)
-    if cluster or parts:
-        df = df.sortWithinPartitions(*(parts + cluster))
+        df = df.hint("rebalance", *parts).sortWithinPartitions(*parts, *cluster)
+    elif cluster:
+        df = df.orderBy(*cluster)
     return df, parts
 
 
@@ -72,68 +82,47 @@ class Warehouse:
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    # --- staging: versioned, swapped atomically ---------------------------------------
+    def _live(self, layer: str, name: str) -> dict | None:
+        text = read_text(f"{self.table_path(layer, name)}/_LIVE")
+        return None if text is None else json.loads(text)
 
-    def write_staging(self, name: str, df: DataFrame) -> str:
-        """Writes a new version of a staging table and makes it the live one."""
-        version = f"v-{uuid.uuid4().hex}"
-        path = f"{self.table_path('staging', name)}/{version}"
+    def write(self, layer: str, name: str, df: DataFrame, whole: bool = True) -> None:
+        """Replaces the table, or without ``whole`` only the partitions that occur in ``df``."""
+        live = None if whole else self._live(layer, name)
+        version = f"version={uuid.uuid4().hex}"
+        path = f"{self.table_path(layer, name)}/{version}"
         out, parts = laid_out(df, name)
-        writer = out.write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        write_text(f"{self.table_path('staging', name)}/_CURRENT", version)
-        return path
-
-    def staging_path(self, name: str) -> str | None:
-        version = read_text(f"{self.table_path('staging', name)}/_CURRENT")
-        return None if version is None else f"{self.table_path('staging', name)}/{version.strip()}"
-
-    def read_staging(self, name: str) -> DataFrame | None:
-        path = self.staging_path(name)
-        return None if path is None else self.spark.read.parquet(path)
-
-    # --- core and marts: merged in place ----------------------------------------------
-
-    def exists(self, layer: str, name: str) -> bool:
-        return path_exists(f"{self.table_path(layer, name)}/_PUBLISHED")
+        (out.write.partitionBy(*parts) if parts else out.write).parquet(path)
+        written = [f for f in folders(path) if "=" in f] if parts else [""]
+        versions = (live["versions"] if live else {}) | dict.fromkeys(written, version)
+        pointer = {"schema": df.schema.jsonValue(), "versions": versions}
+        write_text(f"{self.table_path(layer, name)}/_LIVE", json.dumps(pointer))
 
     def read(self, layer: str, name: str) -> DataFrame | None:
-        if not self.exists(layer, name):
+        """The table as last written, also if it has no rows; None if it never was."""
+        live = self._live(layer, name)
+        if live is None:
             return None
-        return self.spark.read.parquet(self.table_path(layer, name))
-
-    def publish(self, layer: str, name: str, staged_path: str, whole: bool) -> None:
-        """Copies a fully written per-batch result into the live table.
-
-        ``whole`` replaces the table; otherwise only the date partitions present in the staged
-        result are replaced. Either way the staged copy stays, so a retry gives the same table.
-        """
-        staged = self.spark.read.parquet(staged_path)
-        out, parts = laid_out(staged, name)
-        writer = out.write.mode("overwrite")
-        if parts:
-            mode = "static" if whole else "dynamic"
-            writer = writer.partitionBy(*parts).option("partitionOverwriteMode", mode)
-        writer.parquet(self.table_path(layer, name))
-        write_text(f"{self.table_path(layer, name)}/_PUBLISHED", staged_path)
-
-    def stage(self, batch_dir: str, layer: str, name: str, df: DataFrame) -> str:
-        """Writes a merge result for one batch to ``batch_dir`` before it is published."""
-        path = f"{batch_dir}/{layer}/{name}"
-        out, parts = laid_out(df, name)
-        writer = out.write.mode("overwrite")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(path)
-        return path
+        schema = StructType.fromJson(live["schema"])
+        base = self.table_path(layer, name)
+        paths = [f"{base}/{version}/{part}".rstrip("/") for part, version in live["versions"].items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        # A new object, as add() changes the schema in place.
+        stored = StructType([*schema.fields]).add("version", StringType())
+        return self.spark.read.schema(stored).option("basePath", base).parquet(*paths).select(*schema.names)
+
+    def write_staging(self, name: str, df: DataFrame) -> None:
+        self.write("staging", name, df)
+
+    def read_staging(self, name: str) -> DataFrame | None:
+        return self.read("staging", name)
 
     def count_rows(self, layer: str, names: list[str]) -> DataFrame:
         """Row count per table as (table_name, n_rows); absent tables count 0."""
         rows = []
         for name in names:
-            df = self.read(layer, name) if layer != "staging" else self.read_staging(name)
+            df = self.read(layer, name)
             part = (
                 df.agg(F.count(F.lit(1)).alias("n_rows"))
                 if df is not None

@@ -54,3 +54,16 @@ def test_stamp_and_reshape(spark):
     assert shaped["trainfeed_2024-03-01_09_10.json"].n_records == 2
     assert shaped["trainfeed_2024-03-01_09_13.json"].status == "rejected"
     assert '"train_id":"8"' in shaped["trainfeed_2024-03-01_09_10.json"].content
+
+
+def test_only_one_complete_object_is_accepted(spark):
+    """Bodies made up for the test: each is an object with something wrong around or in it."""
+    good = '{"7": {"from": "A", "to": "B"}}'
+    bodies = [f" {good}\n", f"{good} and more }}", f"{good} {good}", f"{good}, {good}", good.replace('"', "'")]
+    when = dt.datetime(2024, 3, 1)
+    df = spark.createDataFrame(
+        [(f"f{i}", when, body) for i, body in enumerate(bodies)],
+        "file_name string, fetched_at timestamp, payload string",
+    )
+    reasons = {r.file_name: r.reason for r in payloads.parse_payloads(df).collect()}
+    assert reasons == {"f0": None} | dict.fromkeys(["f1", "f2", "f3", "f4"], "not_json")
