@@ -1,17 +1,17 @@
-"""Packing documents into token sequences of a fixed capacity by bulk best fit.
-
-Pieces and gaps are kept in order of size, and all pieces of one length are matched at once:
-they go to the smallest gaps that hold them, in order of their ranks, the gaps shrink, and the
-sweep goes on until every piece has a place. Since lengths are whole numbers up to the
-capacity, the sweep only needs how many pieces there are of each length, whatever the size of
-the corpus; ranking the pieces and giving them their places are Spark jobs over all of them.
+"""Packing documents into token sequences of a fixed capacity by bulk-synchronous best fit.
+
+Pieces longer than half a sequence open one each. The others follow in bands of similar length,
+the longest first. In each round the band's pieces and the gaps that can hold them are sorted by
+size over the whole cluster, and one sweep gives every gap the longest piece below it that no
+smaller gap has taken. Then the gaps shrink and the next band follows. What the sweep lacks in
+gaps is known beforehand from the numbers of each size, so that many new sequences are opened in
+the same round and every piece of the band finds its place.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
-from collections import defaultdict, deque
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +25,7 @@ from railpulse.session import scratch_path
 
 CAPACITY = 1024
 END_OF_TEXT = 2
-SLOTS = 256  # parts in which the pieces of one length are ranked
+NARROW_BANDS = 8  # pieces a sequence holds up to which each number of them is a band of its own
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -56,37 +56,107 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
     )
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Places for ``counts[length]`` pieces of each length, longest first.
+def bands(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
+    """(above, longest) of each band of ``lengths``, so that equally many of its pieces fill a sequence.
 
-    Returns (length, first rank, count, first sequence, offset): that many pieces from that
-    rank on go to consecutive sequences, each at the same offset.
+    Where a sequence holds many pieces, a band spans twice as many.
     """
-    gaps: dict[int, deque[tuple[int, int]]] = defaultdict(deque)  # gap size: runs of sequences
-    sizes: list[int] = []
-    moves, opened = [], 0
-    for length in sorted(counts, reverse=True):
-        rank, left = 0, counts[length]
-        while left:
-            at = bisect_left(sizes, length)
-            if at == len(sizes):
-                first, count, gap = opened, left, capacity
-                opened += left
-            else:
-                gap = sizes[at]
-                first, count = gaps[gap].popleft()
-                if count > left:
-                    gaps[gap].appendleft((first + left, count - left))
-                    count = left
-                if not gaps[gap]:
-                    sizes.pop(at)
-            moves.append((length, rank, count, first, capacity - gap))
-            if gap > length:
-                if not gaps[gap - length]:
-                    insort(sizes, gap - length)
-                gaps[gap - length].append((first, count))
-            rank, left = rank + count, left - count
-    return moves
+    while lengths:
+        longest = max(lengths)
+        fit = capacity // longest
+        above = capacity // (fit + 1 if fit < NARROW_BANDS else 2 * fit)
+        yield above, longest
+        lengths = [n for n in lengths if n <= above]
+
+
+def missing_slots(pieces: dict[int, int], slots: dict[int, int]) -> int:
+    """How many pieces find no slot of their size or more, given the number of each size."""
+    balance = missing = 0
+    for size in sorted({*pieces, *slots}, reverse=True):
+        balance += pieces.get(size, 0) - slots.get(size, 0)
+        missing = max(missing, balance)
+    return missing
+
+
+def slot_sizes(gap: int, longest: int) -> list[int]:
+    """The parts of a gap that can each take a piece of a band; one alone may be too small for some."""
+    more = max(1, gap // longest) - 1
+    return [gap - more * longest] + [longest] * more
+
+
+def sweep(spark: SparkSession, pieces: DataFrame, slots: DataFrame) -> DataFrame:
+    """(row, sequence_id, length): each slot with the longest piece that fits and no smaller slot took.
+
+    In ascending order a piece counts one up and a slot one down. A slot then takes the piece that
+    last led up to the level from which it leads down. Pieces and slots alternate on each level,
+    and at most two of them have the same size, so no level is large, however common a length.
+    """
+    path = scratch_path(spark, "sweep")
+    pieces.select(F.col("length").alias("size"), F.lit(False).alias("slot"), F.col("row").alias("key")).unionByName(
+        slots.select("size", F.lit(True).alias("slot"), F.col("sequence_id").alias("key"))
+    ).repartitionByRange("size", "slot", "key").sortWithinPartitions("size", "slot", "key").withColumn(
+        "at", F.monotonically_increasing_id()
+    ).write.parquet(path)
+    ordered = spark.read.parquet(path).withColumn("part", F.shiftright("at", 33))
+    step = F.when(F.col("slot"), -1).otherwise(1)
+    # One row for each size in each part of the sorted rows: bounded by capacity and parts.
+    runs = ordered.groupBy("part", "size", "slot").agg(F.min("at").alias("first"), F.sum(step).alias("steps"))
+    earlier = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    levels = runs.withColumn("level", F.coalesce(F.sum("steps").over(earlier), F.lit(0))).drop("steps")
+    since = F.col("at") - F.col("first")
+    on_level = Window.partitionBy("level").orderBy("at")
+    return (
+        ordered.join(F.broadcast(levels), ["part", "size", "slot"])
+        .withColumn("level", F.when(F.col("slot"), F.col("level") - since).otherwise(F.col("level") + since + 1))
+        .withColumn("piece", F.lag(F.struct("key", "size")).over(on_level))
+        .where("slot AND piece IS NOT NULL")
+        .select(F.col("piece.key").alias("row"), F.col("key").alias("sequence_id"), F.col("piece.size").alias("length"))
+    )
+
+
+def place(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """(row, sequence_id) of ``pieces`` (row, length), where row is unique and not negative.
+
+    No length may be above ``capacity``. The driver only sees how many there are of each length.
+    """
+    folder = scratch_path(spark, "places")
+
+    def kept(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def sizes(frame: DataFrame, column: str) -> dict[int, int]:
+        return {r[0]: r[1] for r in frame.groupBy(column).count().collect()}
+
+    counts = sizes(pieces, "length")
+    alone = pieces.where(F.col("length") > capacity // 2)
+    placed = alone.select("row", F.col("row").alias("sequence_id"))
+    gaps = alone.select(F.col("row").alias("sequence_id"), (capacity - F.col("length")).alias("gap"))
+    opened = 0
+    for above, longest in bands([n for n in counts if n <= capacity // 2], capacity):
+        slots: Counter[int] = Counter()
+        for gap, n in sizes(gaps.where(F.col("gap") > above), "gap").items():
+            for size in slot_sizes(gap, longest):
+                slots[size] += n
+        missing = missing_slots({n: counts[n] for n in counts if above < n <= longest}, slots)
+        new = -(-missing // (capacity // longest))
+        # New sequences have negative numbers, as those opened by one piece have that piece's.
+        fresh = spark.range(-opened - new, -opened).select(F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("gap"))
+        opened += new
+        gaps = gaps.unionByName(fresh)
+        more = F.greatest(F.lit(1), F.floor(F.col("gap") / longest)) - 1
+        open_slots = gaps.where(F.col("gap") > above).select(
+            "sequence_id",
+            F.explode(F.concat(F.array(F.col("gap") - more * longest), F.array_repeat(F.lit(longest).cast("long"), more.cast("int")))).alias("size"),
+        )
+        band = pieces.where((F.col("length") > above) & (F.col("length") <= longest))
+        taken = kept(sweep(spark, band, open_slots), f"band-{longest}")
+        placed = placed.unionByName(taken.select("row", "sequence_id"))
+        changes = taken.select("sequence_id", (-F.col("length")).alias("gap"))
+        gaps = kept(
+            gaps.unionByName(changes).groupBy("sequence_id").agg(F.sum("gap").alias("gap")).where("gap > 0"), f"gaps-{longest}"
+        )
+    return placed
 
 
 def pack(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
@@ -97,29 +167,12 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, ca
     often as they occur; other columns are ignored; no rows give no sequences.
     """
     path = scratch_path(spark, "pieces")
-    token_pieces(docs, vocabulary or vocabulary_path(), capacity).withColumn(
-        "slot", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SLOTS)).cast("int")
-    ).write.parquet(path)
+    token_pieces(docs, vocabulary or vocabulary_path(), capacity).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     pieces = spark.read.parquet(path)
-    slots = pieces.groupBy("length", "slot").agg(F.count("*").alias("n"))
-    lengths = slots.groupBy("length").agg(F.sum("n").alias("n")).collect()  # at most ``capacity`` rows
-    moves = spark.createDataFrame(
-        best_fit({r["length"]: r["n"] for r in lengths}, capacity),
-        "length long, first_rank long, places long, first_sequence long, offset long",
-    )
-    by_slot = Window.partitionBy("length").orderBy("slot")
-    before = slots.select("length", "slot", (F.sum("n").over(by_slot) - F.col("n")).alias("before"))
-    in_slot = Window.partitionBy("length", "slot").orderBy("doc_id", "piece")
-    ranked = pieces.withColumn("in_slot", F.row_number().over(in_slot) - 1).join(before, ["length", "slot"])
-    rank = F.col("before") + F.col("in_slot")
-    # The moves grow with the capacity, not with the corpus.
+    # A sequence holds ``capacity`` pieces at most.
+    before = Window.partitionBy("sequence_id").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ranked.withColumn("rank", rank)
-        .join(F.broadcast(moves), "length")
-        .where("rank >= first_rank AND rank < first_rank + places")
-        .select(
-            "doc_id", "piece", "start", "length", "ids_crc32",
-            (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
-            "offset",
-        )
+        pieces.join(place(spark, pieces.select("row", "length"), capacity), "row")
+        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+        .select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
     )

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import defaultdict
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from railpulse.llm.edits import TokenTree, count_edited
-from railpulse.llm.packing import best_fit, pack
+from railpulse.llm.packing import pack, place
 from railpulse.llm.tokens import vocabulary_path
 from tests.llm.conftest import texts_of
 
@@ -47,10 +48,39 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark, request, tokenize
         assert end <= 1024
 
 
-def test_best_fit_fills_exact_gaps():
-    moves = best_fit({6: 2, 4: 3, 3: 1, 1: 1}, 10)
-    assert 1 + max(first + count - 1 for _, _, count, first, _ in moves) == 3
-    assert best_fit({}, 10) == []
+def best_fit_decreasing(lengths, capacity):
+    """The number of sequences when each piece, longest first, goes to the smallest gap that holds it."""
+    gaps = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(gaps, length)
+        gap = gaps.pop(at) if at < len(gaps) else capacity
+        insort(gaps, gap - length)
+    return len(gaps)
+
+
+RANDOM = np.random.default_rng(5)
+
+
+@pytest.mark.parametrize(
+    "lengths, capacity, spare",
+    [
+        ([6, 6, 4, 4, 4, 3, 1], 10, 0),
+        ([10, 10], 10, 0),
+        ([1] * 25, 10, 0),
+        ([], 10, 0),
+        ([330] * 700 + RANDOM.integers(1, 1025, 1300).tolist(), 1024, 0.01),
+        (RANDOM.geometric(0.01, 3000).clip(1, 1024).tolist(), 1024, 0.01),
+    ],
+)
+def test_places_need_hardly_more_sequences_than_one_by_one(spark, lengths, capacity, spare):
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "row long, length long")
+    rows = place(spark, pieces, capacity).collect()
+    assert sorted(r["row"] for r in rows) == list(range(len(lengths)))
+    filled = Counter()
+    for r in rows:
+        filled[r["sequence_id"]] += lengths[r["row"]]
+    assert max(filled.values(), default=0) <= capacity
+    assert len(filled) <= best_fit_decreasing(lengths, capacity) * (1 + spare)
 
 
 def test_a_tree_follows_random_edits(tokenizer):
