@@ -22,8 +22,8 @@ INSTANT_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)$"
 DATE_PATTERN = "yyyy-MM-dd"
 DATE_REGEX = r"^\d{4}-\d{2}-\d{2}$"
 
-# Landed file names: trainfeed_<poll label>.json
-FILE_LABEL_REGEX = r"trainfeed_(.*)\.json$"
+# Feed whose landed files are named trainfeed_<poll label>.json
+MAIN_FEED = "trainfeed"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,10 +53,11 @@ def parse_service_date(text: Column | str) -> Column:
     return F.when(t.rlike(DATE_REGEX), F.try_to_date(t, DATE_PATTERN))
 
 
-def poll_label_from_file_name(file_name: Column | str) -> Column:
-    """The poll label inside a landed file name (``trainfeed_<label>.json``); NULL if absent."""
+def poll_label_from_file_name(file_name: Column | str, feed: str = MAIN_FEED) -> Column:
+    """The poll label inside a landed file name (``<feed>_<label>.json``); NULL if absent."""
     f = _col(file_name)
-    return F.when(f.rlike(FILE_LABEL_REGEX), F.regexp_extract(f, FILE_LABEL_REGEX, 1))
+    pattern = rf"{feed}_(.*)\.json$"
+    return F.when(f.rlike(pattern), F.regexp_extract(f, pattern, 1))
 
 
 def utc_text(ts: Column | str) -> Column:

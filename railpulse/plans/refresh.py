@@ -49,6 +49,7 @@ from railpulse.operators.star import (
     time_fact,
     train_dim,
 )
+from railpulse.plans.audit import store_rejects
 from railpulse.schemas import MART_TABLES, MERGE_KEYS, STAR_TABLES, TRIP_KEY
 from railpulse.sources.files import move_files
 from railpulse.sources.lake import PROCESSED_PREFIX, WAITING_PREFIX
@@ -296,7 +297,7 @@ class Refresh:
         unread = manifest.join(readable, "file_name", "left_anti").select("file_name", F.lit("no_records").alias("reason"))
         rejects = self.wh.read_staging("record_rejects").where("train_id IS NOT NULL")
         rows = rejects.unionByName(unread, allowMissingColumns=True)
-        self.wh.write("core", "rejects", rows.withColumn("batch_id", F.lit(batch_id).cast("long")), whole=False)
+        store_rejects(self.wh, rows, batch_id)
 
     def _archive_committed(self, steps: dict[int, set[str]]) -> None:
         """Moves files of committed batches to the processed folder, if not done yet."""

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import forecast, marts, network, observations, quality, reports, star
+from railpulse.operators import forecast, history, marts, network, observations, quality, reports, star
 from railpulse.sources import lake, payloads
+from railpulse.plans import archive, backfill
+from railpulse.plans.audit import audit_load
 from railpulse.plans.collect import collect_payloads
 from railpulse.plans.refresh import load_staging
 from railpulse.schemas import STAR_TABLES
@@ -375,6 +377,33 @@ def load_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.count_rows("staging", STAR_TABLES)
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every record of each file in a load; rejects are stored with their reason."""
+    return audit_load(Warehouse(spark, scratch_path(spark, "audit")), _records(spark, data_dir), 1)
+
+
+def compact_snapshot_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives the landed records by poll date, in few files; returns what each date holds."""
+    wh = Warehouse(spark, scratch_path(spark, "archive"))
+    archive.archive_records(wh, _records(spark, data_dir))
+    return archive.archive_summary(wh)
+
+
+def backfill_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop delays of the regional feed after filling its outages from kept raw responses."""
+    records = read_table(spark, data_dir, "regional_records")
+    responses = read_table(spark, data_dir, "regional_payloads")
+    root = scratch_path(spark, "backfill")
+    backfill.quarantine(responses, "regionalfeed").write.parquet(f"{root}/quarantine")
+    backfill.missing_records(records, responses, "regionalfeed").write.parquet(f"{root}/records")
+    return backfill.backfilled_delays(records, spark.read.parquet(f"{root}/records"))
+
+
+def train_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each train of the regional feed ran between the same endpoints."""
+    return history.train_route_history(read_table(spark, data_dir, "regional_records"))
+
+
 # --- station network ------------------------------------------------------------------------
 
 

@@ -87,6 +87,7 @@ PARTITION_COLUMNS = {
     "first_arrivals": ["train_instance_date"],
     "polled_trains": ["poll_date"],
     "rejects": ["batch_id"],
+    "snapshot_archive": ["poll_date"],
 }
 CLUSTER_COLUMNS = {
     "train_time_fact": ["train_id", "train_instance_date"],

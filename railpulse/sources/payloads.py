@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from railpulse.functions.time import parse_poll_label, poll_label_from_file_name
+from railpulse.functions.time import MAIN_FEED, parse_poll_label, poll_label_from_file_name
 from railpulse.schemas import FEED_PAYLOAD, TRAIN_FIELDS
 
 
-def stamp(payloads: DataFrame) -> DataFrame:
+def stamp(payloads: DataFrame, feed: str = MAIN_FEED) -> DataFrame:
     """Adds the poll label ``collected_at`` from the file name and its poll time."""
-    label = poll_label_from_file_name("file_name")
+    label = poll_label_from_file_name("file_name", feed)
     exact = F.when(label.rlike(r"^\d{4}-\d{2}-\d{2}_\d{2}_\d{2}$"), parse_poll_label(label))
     return payloads.withColumn("collected_at", label).withColumn("collected_at_t", exact)
 
