@@ -135,7 +135,7 @@ train_endpoints AS (
         SELECT *, row_number() OVER (PARTITION BY train_id
                                      ORDER BY poll_t DESC, "from" ASC NULLS FIRST,
                                               "to" ASC NULLS FIRST) AS rn
-        FROM valid
+        FROM valid WHERE len(list_filter(times, lambda s: s.code IS NOT NULL)) > 0
     ) WHERE rn = 1
 ),
 trip_last AS (

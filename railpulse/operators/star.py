@@ -31,11 +31,13 @@ def _latest_first(poll: str = "collected_at_t") -> F.Column:
 def train_dim(valid: DataFrame) -> DataFrame:
     """Each train number with its route endpoints.
 
-    Endpoints come from the train's valid record with the latest poll; among records of that
-    poll, the smallest (from, to) pair in binary order, NULL smallest. A single aggregate:
+    Endpoints come from the train's valid record with the latest poll that lists a stop with a
+    station code; among records of that poll, the smallest (from, to) pair in binary order,
+    NULL smallest. A single aggregate:
     partial minima are taken before the shuffle, so a train in every poll costs one row per task.
     """
-    best = valid.groupBy("train_id").agg(
+    listed = valid.where(F.exists("times", lambda s: s["code"].isNotNull()))
+    best = listed.groupBy("train_id").agg(
         F.min(F.struct(_latest_first(), F.col("from"), F.col("to"))).alias("m")
     )
     return best.select(

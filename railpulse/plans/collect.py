@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.sources.files import write_named_files
+from railpulse.sources.fs import qualified
 from railpulse.sources.lake import WAITING_PREFIX
 from railpulse.sources.payloads import reshape
 
@@ -22,6 +23,7 @@ def collect_payloads(payloads: DataFrame, landing_root: str, quarantine_path: st
     Returns one row per response: ``file_name``, ``collected_at``, ``status`` and
     ``n_records``, read back from what was written.
     """
+    landing_root = qualified(payloads.sparkSession, landing_root)
     shaped = reshape(payloads)
     accepted = shaped.where(F.col("status") == "ok").select("file_name", "content")
     write_named_files(

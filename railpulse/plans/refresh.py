@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from railpulse.sources.fs import filesystem
+from railpulse.sources.fs import filesystem, qualified
 from railpulse.operators import marts
 from railpulse.operators.merge import (
     above_high_water,
@@ -106,15 +106,15 @@ def _dates(df: DataFrame) -> list:
     return [r[0] for r in df.select("train_instance_date").distinct().collect()]
 
 
-def merge_core(wh: Warehouse, late: str = "drop") -> None:
-    """Merges the live staging tables into the core tables: dimensions first, then facts.
+def merge_core(wh: Warehouse, late: str = "drop", tables: list[str] = STAR_TABLES) -> None:
+    """Merges the live staging ``tables`` into the core tables: dimensions first, then facts.
 
     Facts are rewritten only in the service-date partitions the batch touches.
     """
-    for name in DIMENSIONS:
+    for name in [d for d in DIMENSIONS if d in tables]:
         merged = upsert(wh.read("core", name), wh.read_staging(name), MERGE_KEYS[name])
         wh.write("core", name, merged)
-    for name in FACTS:
+    for name in [f for f in FACTS if f in tables]:
         batch = wh.read_staging(name)
         core = wh.read("core", name)
         dates = _dates(batch)
@@ -195,7 +195,7 @@ class Refresh:
     def __init__(self, spark: SparkSession, warehouse_root: str, landing_root: str, late: str = "merge"):
         self.spark = spark
         self.wh = Warehouse(spark, warehouse_root)
-        self.landing = landing_root.rstrip("/")
+        self.landing = qualified(spark, landing_root).rstrip("/")
         self.late = late
         self.progress_path = f"{self.wh.root}/_progress"
         self.run_id = uuid.uuid4().hex

@@ -57,26 +57,33 @@ def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _staged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Replaces one staging table by that of all records and reads it back."""
+    wh = Warehouse(spark, scratch_path(spark, "staging"))
+    wh.write_staging(name, _batch(spark, data_dir).tables[name])
+    return wh.read_staging(name)
+
+
 def train_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["train_dim"]
+    return _staged(spark, data_dir, "train_dim")
 
 
 def station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["station_dim"]
+    return _staged(spark, data_dir, "station_dim")
 
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["train_time_dim"]
+    return _staged(spark, data_dir, "train_time_dim")
 
 
 def route_stop_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["route_stop_dim"].select(
+    return _staged(spark, data_dir, "route_stop_dim").select(
         "train_id", "station_code", "stop_number"
     )
 
 
 def position_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["train_position_fact"].select(
+    return _staged(spark, data_dir, "train_position_fact").select(
         "train_id",
         "train_instance_date",
         "stop_number",
@@ -109,7 +116,7 @@ TIME_FACT_COLUMNS = [
 
 
 def time_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _batch(spark, data_dir).tables["train_time_fact"].select(*TIME_FACT_COLUMNS)
+    return _staged(spark, data_dir, "train_time_fact").select(*TIME_FACT_COLUMNS)
 
 
 def record_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +161,22 @@ def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- marts --------------------------------------------------------------------------------
 
 
+def _stored_mart(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Writes a mart in its stored order and reads it back."""
+    wh = Warehouse(spark, scratch_path(spark, "marts"))
+    wh.write("marts", name, rows)
+    return wh.read("marts", name)
+
+
 def stop_delay_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _series(spark, data_dir)
+    return _stored_mart(spark, "time_series_train", _series(spark, data_dir))
 
 
 def trip_last_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = _batch(spark, data_dir)
     series = marts.stop_delay_series(marts.fact_rows(batch.observations))
-    return marts.trip_last_stop(series, batch.tables["train_dim"]).select(
-        *marts.TRIP_MART_COLUMNS
-    )
+    trips = marts.trip_last_stop(series, batch.tables["train_dim"]).select(*marts.TRIP_MART_COLUMNS)
+    return _stored_mart(spark, "on_time_train_instance", trips)
 
 
 def trip_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,7 @@ PARTITION_COLUMNS = {
     "time_series_train": ["train_instance_date"],
     "observations": ["train_instance_date"],
     "first_arrivals": ["train_instance_date"],
+    "late_counts_by_date": ["train_instance_date"],
     "polled_trains": ["poll_date"],
     "rejects": ["batch_id"],
     "snapshot_archive": ["poll_date"],

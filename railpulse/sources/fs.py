@@ -3,6 +3,14 @@
 from __future__ import annotations
 
 
+def qualified(spark, path: str) -> str:
+    """The path with its scheme; one without any is on the cluster's default file system."""
+    if ":" in path.split("/")[0]:
+        return path
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
 def filesystem(path: str):
     """(Arrow file system, path inside it) for a local path, ``file:`` URI or object-store URI."""
     from pyarrow import fs
@@ -11,5 +19,6 @@ def filesystem(path: str):
         local = "/" + path[len("file:"):].lstrip("/")
         return fs.LocalFileSystem(), local
     if "://" in path:
+        path = path.replace("s3a://", "s3://", 1)  # the scheme of Spark's own S3 file system
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path

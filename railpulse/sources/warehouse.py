@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from railpulse.sources.fs import filesystem
+from railpulse.sources.fs import filesystem, qualified
 from railpulse.schemas import CLUSTER_COLUMNS, PARTITION_COLUMNS
 
 
@@ -77,7 +77,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = qualified(spark, root).rstrip("/")
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
