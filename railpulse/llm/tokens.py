@@ -8,9 +8,10 @@ and frequent ones are encoded once.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -39,15 +40,21 @@ class _Words(dict):
 
 
 class Encoder:
-    """Encodes texts with one vocabulary; special tokens in a text are ordinary text."""
+    """Encodes texts with one vocabulary.
+
+    The tokens added to it, such as ``<|endoftext|>``, are one id each wherever a text has them. They are
+    read from the ``.json`` file beside the rank file.
+    """
 
     def __init__(self, path: str) -> None:
         import tiktoken
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.encode = coding.encode_ordinary
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        coding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.encode = partial(coding.encode, allowed_special="all")
         self.words = _Words(self.encode)
 
     @staticmethod

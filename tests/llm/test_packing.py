@@ -13,15 +13,13 @@ from tokenizers import Tokenizer
 
 from railpulse.llm.edits import TokenTree, count_edited
 from railpulse.llm.packing import pack, place
-from railpulse.llm.tokens import vocabulary_path
+from railpulse.llm.tokens import encoder, vocabulary_path
 from tests.llm.conftest import texts_of
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 @pytest.mark.parametrize("name", ["documents", "odd_docs"])
@@ -48,6 +46,15 @@ def test_pieces_hold_all_ids_and_sequences_have_no_gaps(spark, request, tokenize
         assert end <= 1024
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["<|endoftext|>", "one <|endoftext|> two", "one<|endoftext|>two  <|endoftext|>\n<|endoftext|> <|endoftext", "a  <|endoftext|>  b c"],
+)
+def test_added_tokens_in_a_text_are_one_id(tokenizer, text):
+    ids = np.frombuffer(encoder(vocabulary_path()).ids(text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids and 50256 in ids
+
+
 def best_fit_decreasing(lengths, capacity):
     """The number of sequences when each piece, longest first, goes to the smallest gap that holds it."""
     gaps = []
@@ -89,7 +96,7 @@ def test_a_tree_follows_random_edits(tokenizer):
     tree = TokenTree(text, vocabulary_path())
     for _ in range(300):
         start, removed = int(rng.integers(0, len(text) + 1)), int(rng.integers(0, 30))
-        inserted = str(rng.choice(["", " ", "x", "'s", "  two ", "\n", " new words here", "é"]))
+        inserted = str(rng.choice(["", " ", "x", "'s", "  two ", "\n", " new words here", "é", "<|endoftext|>", "<|endof", "text|>"]))
         tree.replace(start, removed, inserted)
         text = text[:start] + inserted + text[start + removed :]
         assert tree.text == text
