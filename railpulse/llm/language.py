@@ -123,12 +123,19 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language, that is no letter; columns unchanged."""
-    best = _nearest(profiles(docs.where(~held_out())), PROFILE)
+    """``docs`` without those whose text has no language, that is no letter; columns unchanged.
+
+    If there are no labelled documents to learn from, every text with a letter stays.
+    """
+    known = profiles(docs.where(~held_out()))
+    best = _nearest(known, PROFILE)
+
+    def has_language(text: str | None) -> bool:
+        return best(text)[0] != UNKNOWN if known else len(ngrams(text or "")[0]) > 0
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found = [best(text)[0] != UNKNOWN for text in block.column("text").to_pylist()]
+            found = list(map(has_language, block.column("text").to_pylist()))
             yield block.filter(pa.array(found, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
