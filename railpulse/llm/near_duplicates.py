@@ -229,6 +229,21 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, all columns unchanged."""
-    gone = near_duplicates(spark, docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each near-duplicate group, all columns unchanged.
+
+    The one with the smallest doc_id stays. Every row is a document of its own, also if it repeats
+    another's doc_id or has none.
+    """
+    folder = scratch_path(spark, "numbered")
+    # Stored, so that a row keeps its number however often it is read.
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    groups = near_duplicates(spark, numbered.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")))
+    kept = (
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(numbered.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+        .select(F.col("first.row").alias("row"))
+    )
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -52,6 +52,15 @@ def test_dropping_keeps_columns_and_one_of_each_group(spark, odd_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_dropping_leaves_one_of_repeated_and_unnamed_rows(spark):
+    """A document loaded twice, copies without an id, and two texts under one id."""
+    long, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(None, long), (7, long), (7, long), (9, long), (None, other), (None, other), (5, third), (5, "quite another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, drop_near_duplicates(spark, docs).collect()), key=str)
+    assert kept == sorted([(7, long), (None, other), (5, third), (5, "quite another text")], key=str)
+
+
 def test_no_documents(spark, odd_docs):
     none = odd_docs.where("false")
     assert near_duplicates(spark, none).count() == 0
