@@ -53,9 +53,16 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = M
     weight is not taken. NULL is a source of its own. Repeated rows count as often as they
     occur. No rows give no rows.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size")).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "doc_id")
-    ).withColumn("slot", F.shiftrightunsigned("draw", 54).cast("int"))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    return _draw(sized, weights, max_epochs, seed).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def _draw(sized: DataFrame, weights: DataFrame | None, max_epochs: float, seed: int) -> DataFrame:
+    """Adds source_size, target and taken to each row of ``sized`` (doc_id, source, size and any others)."""
+    kept = sized.columns
+    sized = sized.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).withColumn(
+        "slot", F.shiftrightunsigned("draw", 54).cast("int")
+    )
     slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("slot_size"))
     sizes = slots.groupBy("source").agg(F.sum("slot_size").alias("source_size"))
     weights = cyclic_weights(sizes) if weights is None else weights.select("source", "weight")
@@ -80,9 +87,7 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_epochs: float = M
     epochs = F.floor(wanted / size)
     extra = wanted - epochs * size - F.col("start") - F.col("within")
     return placed.select(
-        "doc_id",
-        "source",
-        "size",
+        *kept,
         F.coalesce("source_size", F.lit(0)).alias("source_size"),
         F.coalesce("target", F.lit(0.0)).alias("target"),
         (epochs * F.col("size") + F.least("size", F.greatest(extra, F.lit(0)))).alias("taken"),
@@ -95,15 +100,12 @@ def apply_mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     A document that is taken 2.4 times becomes two whole rows and one with 40 % of its words.
     Documents without words are no part of the mix and stay as they are, once.
     """
-    taken = mix(docs, seed=seed).groupBy(F.col("doc_id").alias("mix_id")).agg(
-        F.min(F.struct("size", "taken")).alias("mix")
-    ).select("mix_id", F.col("mix.size").alias("mix_size"), F.col("mix.taken").alias("mix_taken"))
-    copies = F.when(F.col("mix_size") == 0, 1).otherwise(F.ceil(F.col("mix_taken") / F.col("mix_size")))
-    rest = F.col("mix_taken") - F.col("mix_copy") * F.col("mix_size")
-    words = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct("*").alias("doc"))
+    drawn = _draw(sized, None, MAX_EPOCHS, seed).where("size = 0 OR taken > 0")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size")))
+    rest = F.col("taken") - F.col("copy") * F.col("size")
+    words = F.split("doc.text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     part = F.array_join(F.slice(words, 1, F.greatest(rest, F.lit(1)).cast("int")), "")
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("mix_id"))).where("mix_size = 0 OR mix_taken > 0").withColumn(
-        "mix_copy", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1))
-    )
-    text = F.when((F.col("mix_size") > 0) & (rest < F.col("mix_size")), part).otherwise(F.col("text"))
-    return repeated.withColumn("text", text).select(docs.columns)
+    repeated = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1)))
+    text = F.when((F.col("size") > 0) & (rest < F.col("size")), part).otherwise(F.col("doc.text"))
+    return repeated.select(*(text.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns))

@@ -56,5 +56,16 @@ def test_applied_mix_has_the_words_that_were_taken(odd_docs):
     assert {d: n for d, n in found.items() if n} == expected
 
 
+def test_rows_that_share_an_id_or_have_none_are_taken_by_their_own_size(spark):
+    rows = [(doc_id, f"s{i % 3}", f"w{i} " * (i + 1)) for i, doc_id in enumerate([None] * 12 + [4] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    expected, found = defaultdict(int), defaultdict(int)
+    for r in mix(docs).collect():
+        expected[r["source"]] += r["taken"]
+    for r in apply_mix(docs).collect():
+        found[r["source"]] += len(WORD.findall(r["text"]))
+    assert found == expected
+
+
 def test_no_documents(odd_docs):
     assert mix(odd_docs.where("false")).count() == 0
