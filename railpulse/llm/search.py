@@ -3,7 +3,8 @@
 The nodes of a shard are in descending order of their level, so the nodes of each layer are the
 first ones and a layer is one flat array of neighbours. A graph is built layer by layer, many
 nodes at a time: they are searched for in the part that stands, linked to their nearest nodes and
-linked back. Every query walks through every shard's graph, and the shards' results are merged.
+linked back. Every query is compared with all nodes of the highest layer of every shard's graph and
+walks on from the nearest; the shards' results are merged.
 
 Equal vectors are one node, so copies neither crowd a graph nor cut it into islands. For k
 results only the k + 1 smallest ids of equal vectors can ever count.
@@ -23,7 +24,8 @@ from railpulse.session import scratch_path
 SHARD_VECTORS = 32_768
 LINKS = 24  # neighbours of a node in each layer
 BEAM = 96  # nodes that a search keeps
-FIRST = 256  # nodes that are linked by comparing all of them
+FIRST = 2048  # nodes that are compared with all of them: in the highest layer by each search, below when linked
+ENTRIES = 32  # nodes from which a search enters the next layer
 BATCH = 1024
 
 
@@ -94,11 +96,14 @@ def _link(vectors: np.ndarray, links: np.ndarray, nodes: np.ndarray, near: np.nd
 
 
 def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
-    """Neighbours in each layer, the highest first; layer nodes are the first of ``vectors``."""
+    """Neighbours in each layer, the highest first; layer nodes are the first of ``vectors``.
+
+    The highest layer has no links, as searches score all its nodes.
+    """
     sizes = [len(vectors)]
     while sizes[-1] > FIRST:
         sizes.append(sizes[-1] // LINKS)
-    layers: list[np.ndarray] = []
+    layers = [np.full((sizes.pop(), LINKS), -1, np.int64)]
     for size in reversed(sizes):
         links = np.full((size, LINKS), -1, np.int64)
         start = min(FIRST, size)
@@ -108,7 +113,7 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
         while start < size:
             stop = min(size, start + min(start, BATCH))
             nodes = np.arange(start, stop)
-            entries = descend(vectors, layers, vectors[nodes])
+            entries = descend(vectors, layers, vectors[nodes], ENTRIES)
             entries = np.hstack((entries, np.zeros((len(nodes), 1), np.int64)))
             entries[:, -1] = np.where((entries[:, :-1] == 0).any(1), -1, 0)
             near, _ = _walk(vectors, links, vectors[nodes], entries, BEAM // 2)
@@ -118,11 +123,14 @@ def build_graph(vectors: np.ndarray) -> list[np.ndarray]:
     return layers
 
 
-def descend(vectors: np.ndarray, layers: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """Entry nodes for each target, found in the layers above."""
-    entries = np.zeros((len(targets), 1), np.int64)
-    for links in layers:
-        entries, _ = _walk(vectors, links, targets, entries, 8)
+def descend(vectors: np.ndarray, layers: list[np.ndarray], targets: np.ndarray, beam: int) -> np.ndarray:
+    """Up to ``beam`` nodes near to each target in the lowest of ``layers``, nearest first.
+
+    All nodes of the highest layer are scored, as groups that lie far apart have no links between them.
+    """
+    entries = _top(targets @ vectors[: len(layers[0])].T, beam)
+    for links in layers[1:]:
+        entries, _ = _walk(vectors, links, targets, entries[:, :ENTRIES], beam)
     return entries
 
 
@@ -188,8 +196,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def answer(part: pa.RecordBatch, own, exact, lifted, layers) -> pa.RecordBatch:
         targets = np.array(part.column("vector").to_pylist(), np.float64)
         flat = np.hstack((targets, np.zeros((len(targets), 1)))).astype(np.float32)
-        entries = descend(lifted, layers[:-1], flat)
-        nodes, _ = _walk(lifted, layers[-1], flat, entries, max(BEAM, 2 * k))
+        nodes = descend(lifted, layers, flat, max(BEAM, 2 * k))
         scores = np.where(nodes >= 0, (targets[:, None, :] * exact[nodes]).sum(2), -np.inf)
         best = _top(scores, k)
         rows = np.arange(len(targets))[:, None]
