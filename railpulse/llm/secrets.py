@@ -40,7 +40,7 @@ CANDIDATE = "|".join([VALUE, KNOWN_KEY, RUN])
 MARK = "\x01"
 MASK = "[secret]"
 DISTINCTIVE = 6  # characters from which a secret is masked wherever its document has it
-KNOWN_WORD_COUNT = 20  # occurrences in the corpus that make a run of letters a word
+KNOWN_WORD_SHARE = 0.001  # of the corpus's distinct texts that make a run of letters in them a word
 CREDENTIAL = rf"(?:{ASSIGNED}|{CREDENTIAL_WORD}\s*)\\?[\"']?$"
 REFERENCE = r"(?i)(commit|revision|checksum|digest|order|ticket|file|version|uuid|build|page)[\"']?\s*[:=#]?\s*[\"']?$"
 COMMON_WORDS = "annual archive final number page report required station string value".split()
@@ -62,14 +62,18 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 
 def corpus_words(docs: DataFrame) -> DataFrame:
-    """(word): runs of 4 to 20 letters that occur often in the corpus, in lower case."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+    """(word, texts): in how many distinct texts a run of 4 to 20 letters occurs, in lower case.
+
+    Candidates are left out, so that no secret makes itself a word. The empty word is in every text.
+    """
+    plain = F.lower(F.regexp_replace("text", CANDIDATE, " "))
+    words = F.filter(F.array_distinct(F.split(plain, r"[^\p{L}]+")), lambda w: F.length(w).between(4, 20))
+    texts = docs.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("content"), F.length("text").alias("size"))
     return (
-        words.where(F.length("word").between(4, 20))
+        texts.agg(F.first(F.array_append(words, F.lit(""))).alias("words"))
+        .select(F.explode("words").alias("word"))
         .groupBy("word")
-        .count()
-        .where(F.col("count") >= KNOWN_WORD_COUNT)
-        .select("word")
+        .agg(F.count("*").alias("texts"))
     )
 
 
@@ -179,8 +183,11 @@ def find_secrets(spark: SparkSession, docs: DataFrame, labelled: DataFrame | Non
     """
     path = scratch_path(spark, "secrets")
     corpus_words(docs).write.parquet(f"{path}/words")
+    counted = spark.read.parquet(f"{path}/words")
+    texts = counted.where("word = ''").first()
     common = spark.createDataFrame([(w,) for w in COMMON_WORDS], "word string")
-    known = spark.read.parquet(f"{path}/words").union(common).distinct()
+    often = counted.where((F.col("word") != "") & (F.col("texts") >= KNOWN_WORD_SHARE * (texts["texts"] if texts else 0)))
+    known = often.select("word").union(common).distinct()
     model = train(sample_findings(spark) if labelled is None else labelled, known)
     judged = model.transform(with_features(candidates(docs), known))
     likelihood = F.get(vector_to_array("probability"), F.lit(1))
