@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.llm import language, mixing, near_duplicates, packing, quality, repeats, search, secrets
+from railpulse.llm import (
+    bit_slices,
+    codes,
+    filters,
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    search,
+    secrets,
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +70,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _documents(spark, data_dir)
     known = language.profiles(docs.where(~language.held_out()))
     return language.identify(docs, known).select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest whole-number inner products of every row whose id is divisible by 20, exactly."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return bit_slices.top_products(spark, vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and that of its label."""
+    return codes.compress(spark, spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each language, in every order, and what is lost by it."""
+    return filters.audit_filters(spark, _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
