@@ -24,10 +24,14 @@ LEAF_WORDS = 64
 class TokenTree:
     """Token counts of one text's segments; ``sums[1]`` is the whole text's."""
 
-    def __init__(self, text: str, vocabulary: str) -> None:
+    def __init__(self, text: str, vocabulary: str, lengths: np.ndarray | None = None, sums: np.ndarray | None = None) -> None:
+        """With the ``lengths`` and ``sums`` of an earlier tree of this text, nothing is encoded."""
         self.encoder = encoder(vocabulary)
         self.text = text
         self.encoded = 0
+        if lengths is not None and sums is not None:
+            self.width, self.lengths, self.sums = len(lengths), lengths.copy(), sums.copy()
+            return
         parts = self.encoder.parts(text)
         leaves = [" ".join(parts[i : i + LEAF_WORDS]) for i in range(0, len(parts), LEAF_WORDS)]
         leaves = [leaves[0], *(" " + leaf for leaf in leaves[1:])]
@@ -48,7 +52,8 @@ class TokenTree:
         start = min(max(start, 0), len(self.text))
         end = min(start + max(removed, 0), len(self.text))
         ends = np.cumsum(self.lengths)
-        last_leaf = int(np.searchsorted(ends, max(len(self.text) - 1, 0), "right"))
+        # In an empty text all leaves end at 0, and the last one takes what is inserted.
+        last_leaf = min(int(np.searchsorted(ends, max(len(self.text) - 1, 0), "right")), self.width - 1)
         low = min(int(np.searchsorted(ends, max(start - 2, 0), "right")), last_leaf)
         high = min(int(np.searchsorted(ends, end, "right")), last_leaf)
         left, right = int(ends[low] - self.lengths[low]), int(ends[high])
@@ -66,33 +71,38 @@ class TokenTree:
 
 
 def count_edited(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Token counts of each document before and after its edits.
+    """Token counts of each document before and after its edits, and its tree for the next ones.
 
     ``docs`` has doc_id, text and edits, an array of (start, removed, inserted) structs that
-    apply one after the other, in characters. Returns doc_id, n_tokens, edited_tokens,
-    n_chars and encoded_chars, the characters that the edits made it encode, and ``tree``, the
-    sums after the edits. A NULL text is empty and NULL edits are none; places outside the text are
-    moved to its ends, and a NULL insertion inserts nothing. Repeated rows repeat.
+    apply one after the other, in characters. Returns doc_id, the edited text, n_tokens, edited_tokens,
+    n_chars and encoded_chars, the characters that were encoded for the edits, and the tree: ``lengths`` of
+    its segments and ``sums`` of tokens. If ``docs`` has these two columns, as an earlier result has, a text
+    with a tree is not encoded again as a whole; they must belong to the text. A NULL text is empty and NULL
+    edits are none; places outside the text are moved to its ends, and a NULL insertion inserts nothing.
+    Repeated rows repeat, other columns are ignored, and no rows give none.
     """
     path = vocabulary or vocabulary_path()
+    kept = [name for name in ("lengths", "sums") if name in docs.columns]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             rows = []
-            for text, edits in zip(block.column("text").to_pylist(), block.column("edits").to_pylist()):
-                tree = TokenTree(text or "", path)
+            trees = [[tree.values.to_numpy() if tree.is_valid else None for tree in block.column(name)] for name in kept]
+            for i, (text, edits) in enumerate(zip(block.column("text").to_pylist(), block.column("edits").to_pylist())):
+                tree = TokenTree(text or "", path, *(column[i] for column in trees))
                 before, first = int(tree.sums[1]), tree.encoded
                 for edit in filter(None, edits or []):
                     tree.replace(edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "")
-                rows.append((before, int(tree.sums[1]), len(tree.text), tree.encoded - first, tree.sums[1:]))
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.list_(pa.int64()))],
-                ["doc_id", "n_tokens", "edited_tokens", "n_chars", "encoded_chars", "tree"],
-            )
-
-    return docs.select("doc_id", F.col("text").cast("string").alias("text"), "edits").mapInArrow(
+                rows.append(
+                    (tree.text, before, int(tree.sums[1]), len(tree.text), tree.encoded - first, tree.lengths, tree.sums)
+                )
+            kinds = [pa.string(), *[pa.int64()] * 4, *[pa.list_(pa.int64())] * 2]
+            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [[]] * 7, kinds)]
+            names = ["doc_id", "text", "n_tokens", "edited_tokens", "n_chars", "encoded_chars", "lengths", "sums"]
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), *columns], names)
+
+    return docs.select("doc_id", F.col("text").cast("string").alias("text"), "edits", *kept).mapInArrow(
         counted,
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, edited_tokens long, "
-        "n_chars long, encoded_chars long, tree array<long>",
+        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, n_tokens long, edited_tokens long, "
+        "n_chars long, encoded_chars long, lengths array<long>, sums array<long>",
     )

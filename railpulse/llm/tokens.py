@@ -11,7 +11,7 @@ import base64
 import json
 import os
 import re
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 
@@ -53,10 +53,17 @@ class Encoder:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
             added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-        coding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-        self.encode = partial(coding.encode, allowed_special="all")
+        self.coding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.added = list(added)
         self.words = _Words(self.encode)
 
+    def encode(self, text: str) -> list[int]:
+        """The text's token ids; only a text with an added token takes the slower call for them."""
+        for token in self.added:
+            if token in text:
+                return self.coding.encode(text, allowed_special="all")
+        return self.coding.encode_ordinary(text)
+
     @staticmethod
     def parts(text: str) -> list[str]:
         """The text without the single spaces before which it may be cut."""

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railpulse.llm.edits import TokenTree, count_edited
@@ -110,3 +111,30 @@ def test_edit_columns_may_be_null(spark):
     )
     rows = {r["doc_id"]: (r["n_tokens"] > 0, r["n_chars"]) for r in count_edited(docs).collect()}
     assert rows == {1: (False, 0), 2: (True, 4), 3: (True, 4)}
+
+
+@pytest.mark.parametrize("text", ["", "ab", "a few words", "word " * 300])
+def test_a_text_may_become_empty_and_grow_again(tokenizer, text):
+    tree = TokenTree(text, vocabulary_path())
+    for start, removed, inserted in [(0, len(text), ""), (0, 3, ""), (0, 0, "new words"), (0, 99, ""), (5, 1, " again")]:
+        tree.replace(start, removed, inserted)
+        assert tree.sums[1] == len(tokenizer.encode(tree.text, add_special_tokens=False).ids)
+    assert tree.text == " again"
+
+
+def test_a_stored_tree_is_edited_without_encoding_the_text(spark, tokenizer):
+    # Made up for the test: a long text, an empty one, a repeated row and a column with a clashing name.
+    rows = [(1, "some words of a long text " * 2000, 7), (2, None, 7), (3, "ab", 7), (3, "ab", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
+
+    def edit(start, inserted):
+        return F.expr(f"array(named_struct('start', {start}, 'removed', 2, 'inserted', '{inserted}'))")
+
+    first = count_edited(docs.withColumn("edits", edit(0, "")))
+    again = count_edited(first.withColumn("edits", edit(30_000, " inserted")))
+    found = sorted((r["doc_id"], r["text"], r["n_tokens"], r["edited_tokens"], r["encoded_chars"]) for r in again.collect())
+    assert [r[0] for r in found] == [1, 2, 3, 3]
+    for _, text, _, edited_tokens, encoded in found:
+        assert edited_tokens == len(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert encoded < 1000
+    assert count_edited(docs.limit(0).withColumn("edits", edit(0, ""))).count() == 0
