@@ -3,15 +3,14 @@
 Pieces longer than half a sequence open one each. The others follow in bands of similar length,
 the longest first. In each round the band's pieces and the gaps that can hold them are sorted by
 size over the whole cluster, and one sweep gives every gap the longest piece below it that no
-smaller gap has taken. Then the gaps shrink and the next band follows. What the sweep lacks in
-gaps is known beforehand from the numbers of each size, so that many new sequences are opened in
-the same round and every piece of the band finds its place.
+smaller gap has taken. Then the gaps shrink and the next band follows. How many gaps a band needs is
+known beforehand from the numbers of each size: no more are opened, and what is lacking is made up by
+new sequences in the same round, so every piece of the band finds its place.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,10 +77,19 @@ def missing_slots(pieces: dict[int, int], slots: dict[int, int]) -> int:
     return missing
 
 
-def slot_sizes(gap: int, longest: int) -> list[int]:
-    """The parts of a gap that can each take a piece of a band; one alone may be too small for some."""
-    more = max(1, gap // longest) - 1
-    return [gap - more * longest] + [longest] * more
+def slots_to_open(pieces: dict[int, int], gaps: dict[int, int], longest: int, capacity: int) -> tuple[int, int, int]:
+    """Which gaps take a band's pieces: (widest, slots, sequences), given the number of each size.
+
+    Gaps narrower than the longest piece take one piece each. For the pieces that these cannot hold, wider
+    gaps open, the narrowest first, with a slot for each longest piece that fits; those of the widest size
+    open only ``slots`` each. If that is not enough, so many new sequences are needed.
+    """
+    needed = missing_slots(pieces, {gap: n for gap, n in gaps.items() if gap < longest})
+    for gap in sorted(gap for gap in gaps if gap >= longest):
+        if gaps[gap] * (gap // longest) >= needed:
+            return gap, -(-needed // gaps[gap]), 0
+        needed -= gaps[gap] * (gap // longest)
+    return capacity, capacity // longest, -(-needed // (capacity // longest))
 
 
 def sweep(spark: SparkSession, pieces: DataFrame, slots: DataFrame) -> DataFrame:
@@ -134,20 +142,20 @@ def place(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> D
     gaps = alone.select(F.col("row").alias("sequence_id"), (capacity - F.col("length")).alias("gap"))
     opened = 0
     for above, longest in bands([n for n in counts if n <= capacity // 2], capacity):
-        slots: Counter[int] = Counter()
-        for gap, n in sizes(gaps.where(F.col("gap") > above), "gap").items():
-            for size in slot_sizes(gap, longest):
-                slots[size] += n
-        missing = missing_slots({n: counts[n] for n in counts if above < n <= longest}, slots)
-        new = -(-missing // (capacity // longest))
+        band_counts = {n: counts[n] for n in counts if above < n <= longest}
+        widest, slots, new = slots_to_open(band_counts, sizes(gaps.where(F.col("gap") > above), "gap"), longest, capacity)
         # New sequences have negative numbers, as those opened by one piece have that piece's.
         fresh = spark.range(-opened - new, -opened).select(F.col("id").alias("sequence_id"), F.lit(capacity).cast("long").alias("gap"))
         opened += new
         gaps = gaps.unionByName(fresh)
-        more = F.greatest(F.lit(1), F.floor(F.col("gap") / longest)) - 1
+        number = (
+            F.when(F.col("gap") < longest, 1)
+            .when(F.col("gap") < widest, F.floor(F.col("gap") / longest))
+            .when(F.col("gap") == widest, slots)
+            .otherwise(0)
+        )
         open_slots = gaps.where(F.col("gap") > above).select(
-            "sequence_id",
-            F.explode(F.concat(F.array(F.col("gap") - more * longest), F.array_repeat(F.lit(longest).cast("long"), more.cast("int")))).alias("size"),
+            "sequence_id", F.explode(F.array_repeat(F.least("gap", F.lit(longest)), number.cast("int"))).alias("size")
         )
         band = pieces.where((F.col("length") > above) & (F.col("length") <= longest))
         taken = kept(sweep(spark, band, open_slots), f"band-{longest}")
