@@ -50,3 +50,42 @@ def train_route_history(records: DataFrame) -> DataFrame:
     return periods.select(
         "train_id", "valid_from", next_start.alias("valid_to"), "from_loc", "to_loc", "n_trips"
     )
+
+
+def delays_by_route(trips: DataFrame, periods: DataFrame) -> DataFrame:
+    """Trip delays with the endpoints that each trip ran, for good: later route changes leave them.
+
+    A trip belongs to the latest period of its train that began on or before its service date. Both
+    sides have at most one row per train and date.
+    """
+    routes = periods.select("train_id", "valid_from", "valid_to", "from_loc", "to_loc")
+    day = F.col("train_instance_date")
+    within = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    return (
+        trips.withColumnRenamed("train_id", "trip_train_id")
+        .join(routes, (F.col("trip_train_id") == F.col("train_id")) & within)
+        .select(*TRIP_KEY, "valid_from", "from_loc", "to_loc", "stop_number", "delay_minutes")
+    )
+
+
+def route_change_effect(periods: DataFrame, trips: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Punctuality of each train in each of its route periods, and the change from the one before.
+
+    ``trips`` are those of :func:`delays_by_route`; a period without known delays has NULL averages.
+    """
+    known = trips.where("delay_minutes IS NOT NULL").groupBy("train_id", "valid_from").agg(
+        F.count("*").alias("n_trips"),
+        F.count_if(F.col("delay_minutes") > threshold).alias("n_late"),
+        F.avg("delay_minutes").alias("avg_delay"),
+    )
+    by_date = Window.partitionBy("train_id").orderBy("valid_from")
+    return periods.drop("n_trips").join(known, ["train_id", "valid_from"], "left").select(
+        "train_id",
+        "valid_from",
+        "from_loc",
+        "to_loc",
+        F.coalesce("n_trips", F.lit(0)).alias("n_trips"),
+        F.coalesce("n_late", F.lit(0)).alias("n_late"),
+        "avg_delay",
+        (F.col("avg_delay") - F.lag("avg_delay").over(by_date)).alias("avg_delay_change"),
+    )

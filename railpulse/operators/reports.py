@@ -352,13 +352,13 @@ def approx_route_delay_quantiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_trips_per_day(parsed: DataFrame, lg_nom_entries: int = 12) -> DataFrame:
+def approx_distinct_trips_per_day(parsed: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
     """Approximate distinct trips per service date, with the exact number of valid records.
 
     ``parsed`` holds records with their parsed poll time and service date, repeats included
     (see :func:`railpulse.operators.observations.parsed_records`); invalid ones are skipped.
 
-    A theta sketch per date: exact below 2^lg_nom_entries distinct trips, and about 1.6%
+    A theta sketch per date: exact below 2^lg_nom_entries distinct trips, and about 0.8%
     relative standard error above, in fixed memory per group.
     """
     valid = parsed.where(
@@ -373,3 +373,29 @@ def approx_distinct_trips_per_day(parsed: DataFrame, lg_nom_entries: int = 12) -
         F.round(F.theta_sketch_estimate("sketch")).cast("bigint").alias("approx_trips"),
         "n_rows",
     )
+
+
+def punctuality_totals(series: DataFrame, trips: DataFrame, threshold: float = LATE_MINUTES) -> DataFrame:
+    """Arrivals, late ones and the mean delay by route, weekday and hour, with all totals and subtotals.
+
+    ``by_route``, ``by_weekday`` and ``by_hour`` say what a row is split by. Unknown endpoints form
+    routes of their own, which these flags tell from totals. All eight groupings come from one pass.
+    """
+    routes = trips.select(*TRIP_KEY, F.struct("departing_location", "final_arrival_destination").alias("route"))
+    rows = _arrivals(series).join(routes, TRIP_KEY).select(
+        "route",
+        F.date_format("train_instance_date", "EEEE").alias("day_of_week"),
+        F.hour(F.to_utc_timestamp("arrival_scheduled", F.current_timezone())).alias("hour_utc"),
+        "delay_minutes",
+    )
+    return rows.cube("route", "day_of_week", "hour_utc").agg(
+        (F.grouping("route") == 0).alias("by_route"),
+        (F.grouping("day_of_week") == 0).alias("by_weekday"),
+        (F.grouping("hour_utc") == 0).alias("by_hour"),
+        F.count("*").alias("n_arrivals"),
+        F.count_if(_late("delay_minutes", threshold)).alias("n_late"),
+        F.avg("delay_minutes").alias("avg_delay"),
+    ).where("n_arrivals > 0").select(
+        "by_route", "by_weekday", "by_hour", "route.departing_location", "route.final_arrival_destination",
+        "day_of_week", "hour_utc", "n_arrivals", "n_late", "avg_delay",
+    )

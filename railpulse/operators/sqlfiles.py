@@ -2,7 +2,8 @@
 
 They are kept beside the operators they describe and are used to test them: each statement
 reads the feed's tables as views named after them. Statements that need the shared
-observation definitions write ``{base}`` where those definitions go.
+observation definitions write ``{base}`` where those definitions go, or ``{regional_base}`` for
+those over the regional feed.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ def duckdb_statement(name: str, folder: Path | None = None) -> str:
     candidates = [folder] if folder else FOLDERS
     path = next(p / f"{name}.sql" for p in candidates if (p / f"{name}.sql").exists())
     text = path.read_text()
-    if "{base}" in text:
-        base = (_HERE / "observations_base.sql").read_text()
-        text = text.replace("{base}", base)
-    return text
+    base = (_HERE / "observations_base.sql").read_text()
+    regional = base.replace("snapshot_records", "regional_records")
+    return text.replace("{base}", base).replace("{regional_base}", regional)
 
 
 def available() -> list[str]:

@@ -11,20 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railpulse.functions.time import MAIN_FEED
 from railpulse.sources.files import write_named_files
 from railpulse.sources.fs import qualified
 from railpulse.sources.lake import WAITING_PREFIX
 from railpulse.sources.payloads import reshape
 
 
-def collect_payloads(payloads: DataFrame, landing_root: str, quarantine_path: str) -> DataFrame:
-    """Lands accepted responses as snapshot files and quarantines the rest.
+def collect_payloads(
+    payloads: DataFrame, landing_root: str, quarantine_path: str, feed: str = MAIN_FEED
+) -> DataFrame:
+    """Lands accepted responses of a feed as snapshot files, whole, and quarantines the rest.
 
     Returns one row per response: ``file_name``, ``collected_at``, ``status`` and
     ``n_records``, read back from what was written.
     """
     landing_root = qualified(payloads.sparkSession, landing_root)
-    shaped = reshape(payloads)
+    shaped = reshape(payloads, feed)
     accepted = shaped.where(F.col("status") == "ok").select("file_name", "content")
     write_named_files(
         accepted, f"{landing_root.rstrip('/')}/{WAITING_PREFIX.rstrip('/')}", "file_name", "content"

@@ -11,13 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railpulse.operators import forecast, history, marts, network, observations, quality, reports, star
+from railpulse.operators import (
+    causes,
+    forecast,
+    history,
+    journeys,
+    marts,
+    network,
+    observations,
+    periods,
+    positions,
+    quality,
+    reports,
+    restatements,
+    star,
+    stop_order,
+    summaries,
+)
 from railpulse.sources import lake, payloads
+from railpulse.sources.fields import landed_fields
 from railpulse.plans import archive, backfill
 from railpulse.plans.audit import audit_load
 from railpulse.plans.collect import collect_payloads
+from railpulse.plans.feeds import load_feed, trip_delays_by_feed
 from railpulse.plans.refresh import load_staging
-from railpulse.schemas import STAR_TABLES
+from railpulse.schemas import STAR_TABLES, TRIP_KEY
 from railpulse.session import scratch_path
 from railpulse.sources.snapshots import read_snapshot_records, read_table
 from railpulse.sources.warehouse import Warehouse
@@ -207,10 +225,17 @@ def route_hour_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_hour_delays(series, marts.trip_last_stop(series, batch.tables["train_dim"]))
 
 
+def _regional(spark: SparkSession, data_dir: str) -> star.StarBatch:
+    return star.star_schema(read_table(spark, data_dir, "regional_records"))
+
+
+def _regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.stop_delay_series(marts.fact_rows(_regional(spark, data_dir).observations))
+
+
 def station_dwell_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops at which trains of the regional feed stayed over five minutes too long."""
-    batch = star.star_schema(read_table(spark, data_dir, "regional_records"))
-    return reports.dwell_overruns(marts.stop_delay_series(marts.fact_rows(batch.observations)))
+    return reports.dwell_overruns(_regional_series(spark, data_dir))
 
 
 # --- punctuality reports ------------------------------------------------------------------
@@ -417,6 +442,92 @@ def train_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.train_route_history(read_table(spark, data_dir, "regional_records"))
 
 
+def route_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each regional train's punctuality by route period; trips are stored with the route they ran."""
+    periods_ = train_route_history(spark, data_dir)
+    trips = marts.last_reached_stops(_regional_series(spark, data_dir))
+    stored = _stored_mart(spark, "trip_routes", history.delays_by_route(trips, periods_))
+    return history.route_change_effect(periods_, stored)
+
+
+def land_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the regional feed's kept responses whole; returns the fields and types in each file."""
+    root = scratch_path(spark, "whole-records")
+    responses = read_table(spark, data_dir, "regional_payloads")
+    collect_payloads(responses, f"{root}/lake", f"{root}/quarantine", "regionalfeed")
+    return landed_fields(spark, f"{root}/lake")
+
+
+# --- the regional feed in depth -------------------------------------------------------------
+
+
+def train_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stop order for each regional train, merged from all its trips."""
+    return stop_order.train_stop_order(_regional(spark, data_dir).stops)
+
+
+def delay_first_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and on which train each late arrival's delay began."""
+    return causes.first_causes(_regional_series(spark, data_dir))
+
+
+def cancelled_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops that regional trips dropped under way."""
+    batch = _regional(spark, data_dir)
+    return quality.cancelled_stops(batch.valid, batch.observations)
+
+
+def positions_on_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported position between two stops of its trip."""
+    batch = _batch(spark, data_dir)
+    known = positions.known_positions(batch.valid)
+    locations = positions.station_locations(known, marts.stop_delay_series(marts.fact_rows(batch.observations)))
+    return positions.positions_on_line(known, batch.stops.select(*TRIP_KEY, "code", "stop_number"), locations)
+
+
+def positions_at_fixed_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All regional trips' positions every five minutes."""
+    valid = observations.valid_records(read_table(spark, data_dir, "regional_records"))
+    return positions.positions_at_fixed_times(positions.known_positions(valid))
+
+
+def rolling_station_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay quantiles per station over the last seven days, from stored daily summaries."""
+    wh = Warehouse(spark, scratch_path(spark, "summaries"))
+    summaries.store_summaries(wh, _regional_series(spark, data_dir))
+    return summaries.rolling_quantiles(wh.read("marts", summaries.TABLE))
+
+
+def punctuality_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steady periods in each regional train's punctuality."""
+    return periods.punctuality_periods(marts.last_reached_stops(_regional_series(spark, data_dir)))
+
+
+def punctuality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional arrivals by route, weekday and hour with all totals."""
+    batch = _regional(spark, data_dir)
+    series = marts.stop_delay_series(marts.fact_rows(batch.observations))
+    return reports.punctuality_totals(series, marts.trip_last_stop(series, batch.tables["train_dim"]))
+
+
+def journeys_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest arrival between all stations of the regional feed on each date, with changes of train."""
+    return journeys.earliest_arrivals(_regional(spark, data_dir).stops)
+
+
+def delay_rate_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's late rate changed as files landed late."""
+    return restatements.delay_rate_restatements(_records(spark, data_dir), _lake(spark, data_dir))
+
+
+def merge_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads both networks' feeds into one warehouse; returns each feed's trip delays from it."""
+    wh = Warehouse(spark, scratch_path(spark, "two-feeds"))
+    load_feed(wh, _records(spark, data_dir), "trainfeed")
+    load_feed(wh, read_table(spark, data_dir, "regional_records"), "regionalfeed")
+    return trip_delays_by_feed(wh)
+
+
 # --- station network ------------------------------------------------------------------------
 
 

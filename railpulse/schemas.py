@@ -89,6 +89,7 @@ PARTITION_COLUMNS = {
     "polled_trains": ["poll_date"],
     "rejects": ["batch_id"],
     "snapshot_archive": ["poll_date"],
+    "station_delay_summaries": ["train_instance_date"],
 }
 CLUSTER_COLUMNS = {
     "train_time_fact": ["train_id", "train_instance_date"],

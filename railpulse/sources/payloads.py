@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType
 from railpulse.functions.time import MAIN_FEED, parse_poll_label, poll_label_from_file_name
 from railpulse.schemas import FEED_PAYLOAD, TRAIN_FIELDS
 
+WHOLE_PAYLOADS = "array<map<string, map<string, variant>>>"
+
 
 def stamp(payloads: DataFrame, feed: str = MAIN_FEED) -> DataFrame:
     """Adds the poll label ``collected_at`` from the file name and its poll time."""
@@ -98,27 +100,34 @@ def normalized_summary(payloads: DataFrame) -> DataFrame:
     )
 
 
-def reshape(payloads: DataFrame) -> DataFrame:
+def whole_records(payload: str) -> F.Column:
+    """A response as (train number, record) with every field of the feed, whatever its name and type."""
+    listed = F.from_json(F.concat(F.lit("["), F.trim(F.col(payload), F.lit(" \t\r\n")), F.lit("]")), WHOLE_PAYLOADS)
+    return F.map_entries(F.get(listed, F.lit(0)))
+
+
+def reshape(payloads: DataFrame, feed: str = MAIN_FEED) -> DataFrame:
     """Each response reshaped into the text of a snapshot file, with its status.
 
-    An accepted response becomes a JSON array of its records, each with ``train_id`` (the key)
-    and ``collected_at`` (the poll label) added; ``n_records`` counts its train keys. A
-    rejected response keeps its reason and a NULL ``content``.
+    An accepted response becomes a JSON array of its records. They keep every field as the feed sent
+    it; only ``train_id`` (the key) and ``collected_at`` (the poll label) are set, in place of inner
+    fields of these names. ``n_records`` counts the train keys. A rejected response keeps its reason
+    and a NULL ``content``.
     """
-    stamped = stamp(parse_payloads(payloads))
-    entries = F.transform(
-        F.map_entries("records"),
-        lambda e: F.struct(
-            e["key"].alias("train_id"),
-            F.col("collected_at").alias("collected_at"),
-            *[e["value"][f.name].alias(f.name) for f in TRAIN_FIELDS],
-        ),
-    )
+    stamped = stamp(parse_payloads(payloads), feed)
+
+    def stamped_record(entry: F.Column) -> F.Column:
+        label = F.col("collected_at")
+        own = F.map_from_arrays(
+            F.array(F.lit("train_id"), F.lit("collected_at")), F.array(entry["key"].cast("variant"), label.cast("variant"))
+        )
+        return F.map_concat(own, F.map_filter(entry["value"], lambda name, _: ~name.isin("train_id", "collected_at")))
+
     return stamped.select(
         "file_name",
         "collected_at",
         F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
         F.when(F.col("reason").isNull(), F.size(F.map_keys("records"))).cast("int").alias("n_records"),
         "reason",
-        F.when(F.col("reason").isNull(), F.to_json(entries)).alias("content"),
+        F.when(F.col("reason").isNull(), F.to_json(F.transform(whole_records("payload"), stamped_record))).alias("content"),
     )

@@ -52,7 +52,7 @@ def test_empty_stop_lists_and_half_positions(spark):
     batch = star_schema(_df(spark, rows))
     assert batch.observations.count() == 1
     assert batch.tables["train_position_fact"].count() == 0
-    assert sorted(r.train_id for r in batch.tables["train_dim"].collect()) == ["1", "2", "3"]
+    assert sorted(r.train_id for r in batch.tables["train_dim"].collect()) == ["3"]
 
 
 def test_latest_endpoints_and_repeats(spark):
