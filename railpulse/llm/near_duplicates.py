@@ -8,7 +8,8 @@ estimates the similarity of a pair before its full sets are compared.
 Groups of copies never turn into all their pairs. Documents with the same set are one node.
 Each node is first compared with the likeliest of its bands' leaders; then only nodes that
 share a band and are still in different components are compared, which finds every link that
-could join two components.
+could join two components. In a large band they are compared in blocks within tasks, which keep
+only the links that join two components, so the rows that leave a band stay in proportion to it.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ BANDS, BAND_ROWS = 32, 3  # a pair at 0.75 shares no band in 1 of 40 million cas
 MIN_PERCENT = 75
 LEADERS = 3  # of its bands that a node is compared with first
 LEAST_ESTIMATE = 0.65  # over four standard deviations below 0.75
+PAIRED = 64  # members of a band up to which its pairs become rows
+BLOCK = 1024  # members of a larger band that a task compares with as many others
 PACKED = 16  # signature words, each of 32 bit pairs
 _SEEDS = mix(np.arange(1, 64 * PACKED + 1, dtype=U64)).astype(np.uint32).reshape(-1, 2)
 
@@ -93,18 +96,78 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted sets share ``MIN_PERCENT`` of their union or more."""
+    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    common = int((x[at] == y).sum())
+    return 100 * common >= MIN_PERCENT * (len(x) + len(y) - common)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets share ``MIN_PERCENT`` of their union or more."""
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("left_items"), batch.column("right_items")):
-            x, y = np.frombuffer(a.as_buffer(), U64), np.frombuffer(b.as_buffer(), U64)
-            at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-            common = int((x[at] == y).sum())
-            keep.append(100 * common >= MIN_PERCENT * (len(x) + len(y) - common))
+            keep.append(_similar(np.frombuffer(a.as_buffer(), U64), np.frombuffer(b.as_buffer(), U64)))
         yield batch.select(["left", "right"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _joining_links(table: pa.Table) -> pa.Table:
+    """Links between the two blocks of a band's members in ``table``, each joining two components.
+
+    Pairs are tried by the same rules as in the join of small bands, the likeliest first. Those whose
+    components a link has already joined are left out.
+    """
+    table = table.combine_chunks()
+    ids, sizes, components, block = (table.column(c).to_numpy() for c in ("id", "size", "component", "block"))
+    signatures = np.stack([table.column(f"s{i}").to_numpy() for i in range(PACKED)], axis=1).view(U64)
+    bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+    items = [np.frombuffer(x.as_buffer(), U64) for x in table.column("items")]
+    band, low, high = (table.column(c)[0].as_py() for c in ("band", "low", "high"))
+    joined: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    links = []
+    others = np.flatnonzero(block == high)
+    for a in np.flatnonzero(block == low):
+        b = others[others > a] if low == high else others
+        b = b[(components[b] != components[a]) & (100 * np.minimum(sizes[b], sizes[a]) >= MIN_PERCENT * np.maximum(sizes[b], sizes[a]))]
+        bits = signatures[b] ^ signatures[a]
+        unequal = np.bitwise_count((bits | bits >> U64(1)) & U64(0x5555555555555555)).sum(1, dtype=np.int64)
+        likely = 1 - unequal / (32 * PACKED * 0.75)
+        shared = bands[b] == bands[a]
+        first = bands[a][shared.argmax(1)] == band
+        for i in np.argsort(-likely, kind="stable"):
+            if likely[i] < LEAST_ESTIMATE:
+                break
+            x, y = root(components[a]), root(components[b[i]])
+            if first[i] and x != y and _similar(items[a], items[b[i]]):
+                joined[x] = y
+                links.append((ids[a], ids[b[i]]))
+    left, right = zip(*links) if links else ([], [])
+    return pa.table({"left": pa.array(left, pa.int64()), "right": pa.array(right, pa.int64())})
+
+
+def _links_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (left, right) that join components within large bands; every two blocks of a band meet once."""
+    blocks_ = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks_).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks_ - 1))
+    )
+    return (
+        placed.withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .join(sets, "id")
+        .select("band", "low", "high", "block", "id", "size", "component", "bands", "items", *(f"s{i}" for i in range(PACKED)))
+        .groupBy("band", "low", "high")
+        .applyInArrow(_joining_links, "left long, right long")
+    )
+
+
 def estimate(a: str, b: str) -> Column:
     """Similarity of two packed signatures (struct columns), corrected for chance agreement."""
     low_bits = F.lit(0x5555555555555555)
@@ -149,7 +212,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     nodes = (
         usable.join(same.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
-        .select(F.col("doc_id").alias("id"), "bands")
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands")
     )
     members = nodes.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -195,18 +258,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     split = parts.groupBy("band").agg(
-        F.count("*").alias("parts"), F.max_by("component", F.struct("n", "component")).alias("largest")
+        F.count("*").alias("parts"), F.sum("n").alias("members"), F.max_by("component", F.struct("n", "component")).alias("largest")
     )
-    open_bands = placed.join(split.where("parts > 1"), "band").join(signatures, "id").join(nodes, "id")
+    open_bands = saved(placed.join(split.where("parts > 1"), "band").join(nodes, "id"), "open")
     # One side of a pair is always outside the band's largest component, and a pair counts only
     # in the first band that it shares.
-    open_bands = saved(open_bands, "open")
-    a, b = open_bands.where("component <> largest").alias("a"), open_bands.alias("b")
+    paired = open_bands.where(F.col("members") <= PAIRED).join(signatures, "id")
+    a, b = paired.where("component <> largest").alias("a"), paired.alias("b")
     across = (
         a.join(
             b,
             (F.col("a.band") == F.col("b.band"))
             & (F.col("a.component") != F.col("b.component"))
+            & (100 * F.least("a.size", "b.size") >= MIN_PERCENT * F.greatest("a.size", "b.size"))
             & (estimate("a.sig", "b.sig") >= LEAST_ESTIMATE)
             & (F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("a.band")),
         )
@@ -214,7 +278,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .distinct()
         .join(tried, ["left", "right"], "left_anti")
     )
-    more = saved(_confirm(across, sets), "more-links")
+    in_blocks = _links_in_blocks(open_bands.where(F.col("members") > PAIRED), sets)
+    more = saved(_confirm(across, sets).unionByName(in_blocks), "more-links")
     if not more.isEmpty():
         labels = connected_components(spark, links.unionByName(more))
 

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from railpulse.llm import near_duplicates as near_duplicates_module
 from railpulse.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from railpulse.llm.repeats import remove_repeats
 from tests.llm.brute import components, kept_words, shingles
@@ -45,6 +46,21 @@ def test_a_large_group_of_varied_copies(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == components(texts)
 
 
+@pytest.mark.parametrize("changed", [0.03, 0.04])
+def test_large_bands_are_compared_in_blocks(spark, monkeypatch, changed):
+    """Texts that are about 65 to 80 % alike: most pairs come close to the limit and few reach it."""
+    monkeypatch.setattr(near_duplicates_module, "PAIRED", 4)
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 40)
+    chance = random.Random(7)
+    base = [f"b{i}" for i in range(150)]
+    texts = {i: " ".join(w if chance.random() > changed else f"n{chance.random()}" for w in base) for i in range(250)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = near_duplicates(spark, docs).collect()
+    groups = {r["doc_id"]: r["component_id"] for r in rows}
+    assert groups == components(texts)
+    assert 1 < len(set(groups.values())) < 250
+
+
 def test_dropping_keeps_columns_and_one_of_each_group(spark, odd_docs):
     kept = drop_near_duplicates(spark, odd_docs)
     assert kept.columns == odd_docs.columns
