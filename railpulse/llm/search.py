@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from railpulse.session import scratch_path
 
-SHARD_VECTORS = 32_768
-LINKS = 24  # neighbours of a node in each layer
-BEAM = 96  # nodes that a search keeps
-FIRST = 2048  # nodes that are compared with all of them: in the highest layer by each search, below when linked
+SHARD_VECTORS = 8192
+LINKS = 48  # neighbours of a node in each layer
+BEAM = 256  # nodes that a search keeps
+FIRST = 64  # nodes that the highest layer may have; in lower ones, the first that are linked to each other
 ENTRIES = 32  # nodes from which a search enters the next layer
 BATCH = 1024
 
@@ -42,6 +42,8 @@ def _walk(vectors: np.ndarray, links: np.ndarray, targets: np.ndarray, entries:
     order = _top(scores, beam)
     nodes, scores = nodes[rows, order], scores[rows, order]
     open_ = nodes >= 0
+    seen = np.zeros((len(targets), len(links) + 1), bool)  # the last column is for places without a node
+    seen[rows, nodes] = True
     active = np.flatnonzero(open_.any(1))
     while len(active):
         own = np.arange(len(active))[:, None]
@@ -52,7 +54,9 @@ def _walk(vectors: np.ndarray, links: np.ndarray, targets: np.ndarray, entries:
         near = np.where(expand[:, :, None] >= 0, links[expand], -1).reshape(len(active), -1)
         near = np.sort(near, axis=1)
         near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
-        near[(near[:, :, None] == a_nodes[:, None, :]).any(2)] = -1
+        near[seen[active[:, None], near]] = -1
+        seen[active[:, None], near] = True
+        near = -np.sort(-near, axis=1)[:, : max(1, int((near >= 0).sum(1).max(initial=0)))]
         found = np.where(near >= 0, np.einsum("qd,qnd->qn", targets[active], vectors[near]), -np.inf)
         all_nodes, all_scores = np.hstack((a_nodes, near)), np.hstack((a_scores, found))
         all_open = np.hstack((a_open, near >= 0))
