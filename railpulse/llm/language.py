@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from railpulse.llm.text import blocks
 
 PROFILE = 400
+LEAST_FIT = 0.3  # score below which a text is in none of the languages; related ones and noise score 0.25 or less
+JUDGED_CHARACTERS = 40
 UNKNOWN = "und"
 
 
@@ -122,16 +124,22 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without those whose text has no language, that is no letter; columns unchanged.
+def keep_identified(docs: DataFrame, languages: list[str] | None = None) -> DataFrame:
+    """``docs`` in one of the ``languages`` (default: any that is learned); columns unchanged.
 
-    If there are no labelled documents to learn from, every text with a letter stays.
+    A text without a letter goes, and so does one of ``JUDGED_CHARACTERS`` or more that fits no profile,
+    such as one in a language that was not learned or encoded data. If there are no labelled documents to
+    learn from, every text with a letter stays.
     """
     known = profiles(docs.where(~held_out()))
     best = _nearest(known, PROFILE)
 
     def has_language(text: str | None) -> bool:
-        return best(text)[0] != UNKNOWN if known else len(ngrams(text or "")[0]) > 0
+        if not known:
+            return len(ngrams(text or "")[0]) > 0
+        lang, score = best(text)
+        fits = score >= LEAST_FIT or len(text or "") < JUDGED_CHARACTERS
+        return lang != UNKNOWN and fits and (languages is None or lang in languages)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
