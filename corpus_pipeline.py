@@ -13,7 +13,7 @@ from railpulse.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be told."""
+    """Documents in one of the languages that the labelled ones are in; text of no such language goes."""
     return language.keep_identified(docs)
 
 
