@@ -1,6 +1,6 @@
 """Batches of text as numpy arrays: words, hashes of words and hashes of runs of words.
 
-Work is done on blocks of a few megabytes of UTF-8, many documents at a time, so a task's
+Work is done on blocks of a megabyte of UTF-8, many documents at a time, so a task's
 memory does not depend on how many documents it reads. A word is a run of bytes other than
 space, tab, line feed, vertical tab, form feed and carriage return.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 2  # odd, and 3 modulo 4, so that few low bits are lost
 
