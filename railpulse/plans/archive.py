@@ -1,6 +1,6 @@
-"""Compacts many small snapshot files into an archive by poll date.
+"""Archives landed snapshot files: loaded ones are moved away, and all records kept by poll date.
 
-The archive keeps every record, also those that no load can use, with all columns unchanged.
+The archive by poll date keeps every record, also those that no load can use, with all columns unchanged.
 Records that are equal in every column are stored once, with their number in ``n_copies``.
 """
 
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railpulse.functions.time import parse_poll_label, parse_service_date
+from railpulse.sources.files import move_files
+from railpulse.sources.fs import qualified
+from railpulse.sources.lake import archive_plan
 from railpulse.sources.warehouse import Warehouse
 
 LAYER, TABLE = "lake", "snapshot_archive"
@@ -47,3 +50,13 @@ def archive_summary(wh: Warehouse) -> DataFrame:
         F.sum(F.col("n_copies") - 1).alias("n_repeats"),
         F.sum(F.when(F.col("times").isNull(), 0).otherwise(F.size("times"))).alias("n_stops"),
     )
+
+
+def archive_consumed(listing: DataFrame, landing_root: str) -> DataFrame:
+    """Moves the waiting snapshot files of a listing to the processed folder; returns the moves made.
+
+    Take the listing before the batch is read: files that land later are not in it and keep waiting.
+    """
+    plan = archive_plan(listing)
+    move_files(plan, qualified(listing.sparkSession, landing_root)).write.format("noop").mode("overwrite").save()
+    return plan.select("object_id", "from_path", "to_path")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from railpulse.operators.integrity import core_integrity
 from railpulse.operators.star import star_schema
-from railpulse.plans.archive import LAYER, TABLE, archive_records, archive_summary
+from railpulse.plans.archive import LAYER, TABLE, archive_consumed, archive_records, archive_summary
 from railpulse.plans.audit import audit_load
 from railpulse.plans.backfill import backfilled_delays, missing_records, quarantine
 from railpulse.session import scratch_path
+from railpulse.sources.files import write_named_files
 from railpulse.sources.warehouse import Warehouse
 from tests.golden import POLLS, golden_records
 
@@ -83,3 +84,22 @@ def test_filling_an_outage_equals_having_polled(spark):
     assert delays.where("backfilled").count() == delays.where("date_format(collected_at, 'HH') = '10'").count() > 0
     reasons = {r.file_name: r.reason for r in quarantine(responses, "trainfeed").collect()}
     assert reasons == {broken[0][0]: "not_json", broken[1][0]: "bad_label"}
+
+
+def test_only_listed_files_are_archived(spark):
+    # Made up for the test: a file delivered twice, an upload under way and a file that lands after the listing.
+    root = scratch_path(spark, "test-archive")
+    names = ["a.json", "b.json", "c.json.part", "late.json"]
+    files = spark.createDataFrame([(n, n) for n in names], "name string, content string")
+    write_named_files(files, f"{root}/datafiles").write.format("noop").mode("overwrite").save()
+    listing = spark.createDataFrame(
+        [(1, "datafiles/a.json", 1), (2, "datafiles/a.json", 2), (3, "datafiles/b.json", 3), (4, "datafiles/c.json.part", 4)],
+        "object_id long, path string, landed_at int",
+    )
+    for _ in range(2):
+        moves = archive_consumed(listing, root).collect()
+        assert sorted((r.object_id, r.to_path) for r in moves) == [
+            (1, "processed/a.json"), (2, "processed/a.json"), (3, "processed/b.json"),
+        ]
+        left = {f: {r.value for r in spark.read.text(f"{root}/{f}").collect()} for f in ("datafiles", "processed")}
+        assert left == {"datafiles": {"c.json.part", "late.json"}, "processed": {"a.json", "b.json"}}
