@@ -102,7 +102,7 @@ def load_staging(wh: Warehouse, records: DataFrame, work_dir: str) -> None:
     wh.write_staging("record_rejects", record_rejects(records))
 
 
-def _dates(df: DataFrame) -> list:
+def service_dates(df: DataFrame) -> list:
     return [r[0] for r in df.select("train_instance_date").distinct().collect()]
 
 
@@ -117,10 +117,10 @@ def merge_core(wh: Warehouse, late: str = "drop", tables: list[str] = STAR_TABLE
     for name in [f for f in FACTS if f in tables]:
         batch = wh.read_staging(name)
         core = wh.read("core", name)
-        dates = _dates(batch)
+        dates = service_dates(batch)
         if name == "train_time_fact" and core is not None and late == "drop":
             batch = above_high_water(batch, high_water_mark(core))
-            dates = _dates(batch)
+            dates = service_dates(batch)
         if not dates and core is not None:
             continue
         core_part = core.where(F.col("train_instance_date").isin(dates)) if core is not None else None
@@ -133,16 +133,16 @@ def _trip_mart(series: DataFrame, trains: DataFrame) -> DataFrame:
     return marts.with_trip_key(trips)
 
 
-def update_marts(wh: Warehouse) -> None:
-    """Updates the stop mart, then the trip mart, for the trips the live staging batch touched.
+def update_marts(wh: Warehouse, trips: DataFrame | None = None) -> None:
+    """Updates the stop mart, then the trip mart, for ``trips``, or those that the live staging batch touched.
 
     The stop mart's rows of each touched trip are recomputed from all of that trip's core
-    time-fact rows and replace the old ones. The trip mart is recomputed for touched trips
-    and every row gets its train's current endpoints from the merged train dimension.
+    time-fact rows and replace the old ones. So do the trip mart's, and trips of a train with new
+    endpoints get these. Both marts are rewritten only on service dates where something changes.
     """
-    batch = wh.read_staging("train_time_fact")
-    trips = touched_trips(batch)
-    dates = _dates(batch)
+    if trips is None:
+        trips = touched_trips(wh.read_staging("train_time_fact"))
+    dates = service_dates(trips)
     core_fact = wh.read("core", "train_time_fact").where(F.col("train_instance_date").isin(dates))
     fact_rows = core_fact.join(trips, TRIP_KEY, "left_semi")
     recomputed = marts.with_record_keys(marts.stop_delay_series(fact_rows))
@@ -162,17 +162,20 @@ def update_marts(wh: Warehouse) -> None:
     )
     fresh = _trip_mart(new_series, trains)
     old_trips = wh.read("marts", "on_time_train_instance")
-    if old_trips is not None:
-        endpoints = trains.select(
-            "train_id",
-            F.col("from_loc").alias("departing_location"),
-            F.col("to_loc").alias("final_arrival_destination"),
+    if old_trips is None:
+        wh.write("marts", "on_time_train_instance", fresh)
+        return
+    routed = old_trips.join(trains, "train_id", "left")
+    same = F.col("departing_location").eqNullSafe(F.col("from_loc")) & F.col(
+        "final_arrival_destination"
+    ).eqNullSafe(F.col("to_loc"))
+    changed = sorted({*dates, *service_dates(routed.where(~same))})
+    if changed:
+        current = routed.where(F.col("train_instance_date").isin(changed)).withColumns(
+            {"departing_location": F.col("from_loc"), "final_arrival_destination": F.col("to_loc")}
         )
-        old_trips = old_trips.drop("departing_location", "final_arrival_destination").join(
-            endpoints, "train_id", "left"
-        ).select(*fresh.columns)
-    merged = replace_trips(old_trips, fresh, trips)
-    wh.write("marts", "on_time_train_instance", merged)
+        merged = replace_trips(current.select(*fresh.columns), fresh, trips)
+        wh.write("marts", "on_time_train_instance", merged, whole=False)
 
 
 def rebuild_marts(wh: Warehouse) -> None:

@@ -83,10 +83,13 @@ PARTITION_COLUMNS = {
     "train_position_fact": ["train_instance_date"],
     "train_time_fact": ["train_instance_date"],
     "time_series_train": ["train_instance_date"],
+    "on_time_train_instance": ["train_instance_date"],
     "observations": ["train_instance_date"],
     "first_arrivals": ["train_instance_date"],
     "late_counts_by_date": ["train_instance_date"],
     "polled_trains": ["poll_date"],
+    "feed_polls": ["poll_date"],
+    "silent_trains": ["train_instance_date"],
     "rejects": ["batch_id"],
     "snapshot_archive": ["poll_date"],
     "station_delay_summaries": ["train_instance_date"],
