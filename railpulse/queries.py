@@ -31,10 +31,11 @@ from railpulse.operators import (
 from railpulse.sources import lake, payloads
 from railpulse.sources.fields import landed_fields
 from railpulse.plans import archive, backfill
-from railpulse.plans.audit import audit_load
+from railpulse.plans.audit import audit_load, store_rejects
 from railpulse.plans.collect import collect_payloads
 from railpulse.plans.feeds import load_feed, trip_delays_by_feed
-from railpulse.plans.refresh import load_staging
+from railpulse.plans.refresh import load_staging, merge_core, rebuild_marts
+from railpulse.plans.repair import load_repaired, repair_records
 from railpulse.schemas import STAR_TABLES, TRIP_KEY
 from railpulse.session import scratch_path
 from railpulse.sources.snapshots import read_snapshot_records, read_table
@@ -437,6 +438,20 @@ def backfill_missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfilled_delays(records, spark.read.parquet(f"{root}/records"))
 
 
+def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the records, then repairs what the load had to reject; returns every such record."""
+    root = scratch_path(spark, "repair")
+    wh, records = Warehouse(spark, root), _records(spark, data_dir)
+    load_staging(wh, records, f"{root}/load")
+    merge_core(wh, late="merge")
+    rebuild_marts(wh)
+    store_rejects(wh, wh.read_staging("record_rejects"), 1)
+    repair_records(records).write.parquet(f"{root}/rejected")
+    rejected = spark.read.parquet(f"{root}/rejected")
+    load_repaired(wh, records, rejected.where("repaired"), f"{root}/repair")
+    return rejected.select("file_name", "train_id", "collected_at_t", "train_instance_date", "repaired")
+
+
 def train_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each train of the regional feed ran between the same endpoints."""
     return history.train_route_history(read_table(spark, data_dir, "regional_records"))
