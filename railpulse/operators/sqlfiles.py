@@ -11,11 +11,11 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-FOLDERS = [_HERE, _HERE.parent / "sources", _HERE.parent / "plans"]
+FOLDERS = [_HERE, *(_HERE.parent / name for name in ("sources", "plans", "streaming"))]
 
 
 def duckdb_statement(name: str, folder: Path | None = None) -> str:
-    """The statement ``<name>.sql`` (beside the operators, sources or plans) with the shared
+    """The statement ``<name>.sql`` (beside the operators, sources, plans or streaming jobs) with the shared
     definitions put in place."""
     candidates = [folder] if folder else FOLDERS
     path = next(p / f"{name}.sql" for p in candidates if (p / f"{name}.sql").exists())
