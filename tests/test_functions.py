@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import xxhash
 from pyspark.sql import functions as F
 
 from railpulse.functions import (
@@ -15,6 +16,8 @@ from railpulse.functions import (
     trip_key,
 )
 from railpulse.functions.delays import delay_change, minutes_between
+from railpulse.operators.star import star_schema
+from tests.golden import golden_records
 
 
 def _one(spark, expr, value, ddl="v string"):
@@ -88,3 +91,17 @@ def test_poll_labels_ignore_session_zone(spark):
         assert df.select(F.unix_seconds(parse_poll_label("v"))).collect()[0][0] == 1675253100
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_record_keys_equal_hashes_made_outside_spark(spark):
+    def hashed(text, seed=42):
+        return int.from_bytes(xxhash.xxh64(text.encode(), seed=seed).digest(), "big", signed=True)
+
+    rows = star_schema(golden_records(spark)).tables["train_time_fact"].collect()
+    assert len(rows) == 12
+    for r in rows:
+        trip = abs(hashed(r.train_id, hashed("2024-03-01") % 2**64))
+        inner = abs(hashed(f"{trip}{r.stop_number}"))
+        assert r.train_instance_id == trip
+        assert r.train_stop_id == abs(hashed(f"{r.train_id}{r.stop_number}{r.code}"))
+        assert r.train_stop_record_id == abs(hashed(f"{inner}{r.collected_at:%Y-%m-%d %H:%M:%S}"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from railpulse.plans.refresh import Refresh, load_staging, merge_core, rebuild_marts, update_marts
 from railpulse.session import checkpoint_root
 from railpulse.sources.files import write_named_files
+from railpulse.sources.snapshots import scan_waiting_files
 from railpulse.sources.warehouse import Warehouse
 from tests.golden import POLLS, golden_records
 
@@ -78,3 +79,62 @@ def test_rejects_of_every_batch_are_kept_once(spark, root):
     rejects = refresh.wh.read("core", "rejects").collect()
     assert {(r["file_name"], r["reason"]) for r in rejects} == {(first, "bad_instance"), ("cut.json", "no_records")}
     assert all(r["batch_id"] == 1 for r in rejects)
+
+
+def _on(records, day, train=None):
+    """The made-up records moved to another date (and to one train only)."""
+    moved = records.withColumns(
+        {"instance": F.lit(day), "collected_at": F.concat(F.lit(day), F.substring("collected_at", 11, 6))}
+    )
+    return moved.where(F.col("train_id") == train) if train else moved
+
+
+def test_trip_mart_keeps_files_of_dates_without_changes(spark, root):
+    wh = Warehouse(spark, root)
+    records = golden_records(spark)
+    elsewhere = F.when(F.col("train_id") == "20", "Delta").otherwise(F.col("to"))
+    batches = [
+        _on(records, "2024-03-01", "10").unionByName(_on(records, "2024-03-02", "20")),
+        _on(records, "2024-03-03", "10"),
+        _on(records, "2024-03-04", "20").withColumn("to", elsewhere),
+    ]
+    versions = []
+    for i, batch in enumerate(batches):
+        load_staging(wh, batch, f"{root}/work-{i}")
+        merge_core(wh, late="merge")
+        update_marts(wh)
+        versions.append(wh._live("marts", "on_time_train_instance")["versions"])
+    first, second, third = ({k[-2:]: v for k, v in live.items()} for live in versions)
+    assert second == first | {"03": second["03"]}
+    # Train 20 ends elsewhere from now on, so its older date is renewed and no date of train 10.
+    assert {day for day in second if third[day] != second[day]} == {"02"} and set(third) == {"01", "02", "03", "04"}
+    ends = {(r.train_id, r.final_arrival_destination) for r in wh.read("marts", "on_time_train_instance").collect()}
+    assert ends == {("10", "Gamma"), ("20", "Delta")}
+
+
+def test_merged_dimensions(spark, root):
+    wh = Warehouse(spark, root)
+    second = _on(golden_records(spark), "2024-02-29", "10")
+    renamed = F.transform("times", lambda s: s.withField("station", F.concat(s["station"], F.lit(" Central"))))
+    second = second.withColumn("times", F.slice(renamed, 1, 2))
+    for i, batch in enumerate([golden_records(spark), second]):
+        load_staging(wh, batch, f"{root}/work-{i}")
+        merge_core(wh, late="merge")
+    stations = {tuple(r) for r in wh.read("core", "station_dim").select("code", "station").collect()}
+    assert stations == {("A", "Alpha Central"), ("B", "Beta Central"), ("C", "Gamma")}
+    days = [tuple(map(str, r)) for r in wh.read("core", "train_time_dim").orderBy("train_instance_date").collect()]
+    assert days == [
+        ("2024-02-29", "2024", "02", "29", "Thursday"),
+        ("2024-03-01", "2024", "03", "01", "Friday"),
+    ]
+
+
+def test_waiting_files_are_read_with_the_declared_schema(spark, root):
+    one = '{"train_id": "7", "collected_at": "2024-03-01_08_00", "lat": 45.5, "new_field": 1, "times": [{"code": "A"}, {}]}'
+    files = [("a.json", f"[{one}, {one}]"), ("b.json", '[{"train_id": "8"}]'), ("c.json", '[{"train_id": "9"}]')]
+    landed = spark.createDataFrame(files, "n string, c string")
+    write_named_files(landed, f"{root}/lake/datafiles", "n", "c").collect()
+    listing = spark.createDataFrame([("datafiles/a.json",), ("datafiles/b.json",), ("processed/c.json",)], "path string")
+    rows = {(r.file_name, r.train_id, r.lat, r.n_stops) for r in scan_waiting_files(spark, f"{root}/lake", listing).collect()}
+    assert rows == {("a.json", "7", 45.5, 2), ("b.json", "8", None, None)}
+    assert scan_waiting_files(spark, f"{root}/lake").count() == 3
