@@ -109,3 +109,19 @@ def test_station_listed_twice_shares_a_number(spark):
     assert len(fact) == 2
     first_a = [r for r in fact if r.code == "A"][0]
     assert first_a.departure_scheduled == dt.datetime(2024, 3, 1, 8, 0)
+
+
+def test_whole_records_are_not_shuffled_to_number_their_stops(spark):
+    """Made-up polls: one delivered twice, and one with two different records of the same trip."""
+    stop = {"code": "AAAA", "station": "A", "eta": "ARR"}
+    twice = _rec("1", "2024-03-01_08_00", [stop, {**stop, "eta": "5"}])
+    other = _rec("1", "2024-03-01_08_01", [{**stop, "code": "BBBB"}])
+    batch = star_schema(_df(spark, [twice, twice, other, _rec("1", "2024-03-01_08_01", [stop])]))
+    assert batch.observations.count() == 4
+    fact = batch.tables["train_time_fact"]
+    assert sorted((r.collected_at.minute, r.code, r.eta) for r in fact.collect()) == [
+        (0, "AAAA", "ARR"), (1, "AAAA", "ARR"), (1, "BBBB", "ARR"),
+    ]
+    # Only records of polls with several are exchanged: one aggregate, and the picks among them.
+    plan = batch.valid.where("NOT shared_poll")._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "times" in line]
