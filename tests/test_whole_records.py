@@ -54,3 +54,12 @@ def test_only_small_files_are_dealt_out(records, capsys, monkeypatch):
     assert "REPARTITION_BY_NUM" in _plan(observations.valid_records(records), capsys)
     monkeypatch.setattr(observations, "DEALT_BYTES", 100)
     assert "REPARTITION_BY_NUM" not in _plan(observations.valid_records(records), capsys)
+
+
+def test_audit_shuffles_only_possible_repeats(records, large_sides, capsys):
+    twice = records.unionByName(records.where("train_id = '10'"))
+    outcomes = count_outcomes(twice)
+    plan = _plan(outcomes, capsys)
+    assert "LeftAnti" in plan and "SortMergeJoin" not in plan
+    n = records.where("train_id = '10'").count()
+    assert n and outcomes.agg(F.sum("n_repeats"), F.sum("n_records")).first() == (n, records.count() + n)
