@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railpulse.operators import marts
 from railpulse.operators.observations import stop_observations, with_poll_fields
 from railpulse.operators.reports import LATE_MINUTES
+from railpulse.session import stored
 from railpulse.sources.lake import first_landings
 
 VERSION = "yyyy-MM-dd/"
@@ -24,12 +25,14 @@ def trip_versions(records: DataFrame, listing: DataFrame) -> tuple[DataFrame, Da
     """
     landed = F.to_date(F.to_utc_timestamp("first_landed_at", F.current_timezone()))
     files = first_landings(listing).select("file_name", landed.alias("landed_on"))
-    known = with_poll_fields(records.join(files, "file_name")).where(
+    # Both small sides are broadcast, so that whole records are not shuffled.
+    known = with_poll_fields(records.join(F.broadcast(stored(files, "landing-dates")), "file_name")).where(
         "train_id IS NOT NULL AND collected_at_t IS NOT NULL AND train_instance_date IS NOT NULL"
     )
     versions = known.select("train_id", "train_instance_date", F.col("landed_on").alias("known_on")).distinct()
+    versions = stored(versions, "trip-versions")
     named = F.concat(F.date_format("known_on", VERSION), "train_id")
-    until = known.join(versions, ["train_id", "train_instance_date"]).where("landed_on <= known_on")
+    until = known.join(F.broadcast(versions), ["train_id", "train_instance_date"]).where("landed_on <= known_on")
     return versions.withColumn("version", named), until.withColumn("train_id", named).select(*records.columns)
 
 

@@ -63,3 +63,12 @@ def test_audit_shuffles_only_possible_repeats(records, large_sides, capsys):
     assert "LeftAnti" in plan and "SortMergeJoin" not in plan
     n = records.where("train_id = '10'").count()
     assert n and outcomes.agg(F.sum("n_repeats"), F.sum("n_records")).first() == (n, records.count() + n)
+
+
+def test_restatements_do_not_shuffle_whole_records(spark, records, large_sides, capsys):
+    listing = records.select(
+        F.concat(F.lit("datafiles/"), "file_name").alias("path"), F.lit("2023-02-02").cast("timestamp").alias("landed_at")
+    ).distinct()
+    _, until = trip_versions(records, listing)
+    assert "SortMergeJoin" not in _plan(until, capsys)
+    assert until.count() == records.count()
