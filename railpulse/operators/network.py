@@ -104,6 +104,7 @@ def fastest_paths(stops: DataFrame) -> DataFrame:
     round per station; waiting between trains is not counted.
     """
     spark = stops.sparkSession
+    stops = cut_lineage(stops.select(*TRIP_KEY, "code", "stop_number", "arrival_scheduled", "departure_scheduled"), spark, "paths-stops")
     segments = cut_lineage(timetabled_segments(stops), spark, "paths-segments")
     dist = busiest_station(stops).select("code", F.lit(0).cast("long").alias("seconds"))
     dist = cut_lineage(dist, spark, "paths-dist")

@@ -72,3 +72,11 @@ def test_restatements_do_not_shuffle_whole_records(spark, records, large_sides,
     _, until = trip_versions(records, listing)
     assert "SortMergeJoin" not in _plan(until, capsys)
     assert until.count() == records.count()
+
+
+def test_fastest_paths_read_the_stops_once(records):
+    stops = observations.trip_stops(observations.explode_stops(observations.valid_records(records)))
+    n = stops.count()
+    counted, seen = _counted(stops)
+    assert fastest_paths(counted).count() > 0
+    assert seen.value == n
