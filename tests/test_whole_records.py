@@ -80,3 +80,12 @@ def test_fastest_paths_read_the_stops_once(records):
     counted, seen = _counted(stops)
     assert fastest_paths(counted).count() > 0
     assert seen.value == n
+
+
+def test_a_micro_batch_is_worked_out_once(spark):
+    changed, seen = _counted(spark.createDataFrame([("a", 1), ("b", 2)], "code string, n int"))
+    sink = KeyedSink(spark, f"{checkpoint_root(spark)}/test-sink-{uuid.uuid4().hex}", "counts", ["n"])
+    sink.merge(spark.createDataFrame([("old", 1), ("kept", 3)], "code string, n int"), 0)
+    sink.merge(changed, 1)
+    assert sorted(map(tuple, sink.read().select("code", "n").collect())) == [("a", 1), ("b", 2), ("kept", 3)]
+    assert seen.value == 2
