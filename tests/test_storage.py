@@ -66,6 +66,23 @@ def test_a_large_date_is_split_over_files(spark, root):
     assert in_order.where("rows.train_id <> array_sort(rows.train_id)").count() == 0
 
 
+def test_polls_of_a_stop_follow_each_other(spark, root):
+    rows = spark.range(0, 400, 1, 4).select(
+        F.lit("7").alias("train_id"),
+        F.lit("2024-03-01").cast("date").alias("train_instance_date"),
+        (F.col("id") % 10).cast("int").alias("stop_number"),
+        F.timestamp_seconds(F.col("id") * 60).alias("collected_at"),
+    )
+    wh = Warehouse(spark, root)
+    wh.write("core", "train_time_fact", rows)
+    stored = wh.read("core", "train_time_fact").withColumn("file", F.input_file_name())
+    order = F.struct("stop_number", "collected_at").alias("key")
+    in_order = stored.select("file", F.monotonically_increasing_id().alias("at"), order).groupBy("file").agg(
+        F.array_sort(F.collect_list(F.struct("at", "key"))).alias("rows")
+    )
+    assert in_order.where("rows.key <> array_sort(rows.key)").count() == 0
+
+
 def test_rejects_of_every_batch_are_kept_once(spark, root):
     records = golden_records(spark, POLLS[:2])
     first = records.select("file_name").orderBy("file_name").first()[0]
