@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from railpulse.operators import observations
+from railpulse.operators.merge import upsert
 from railpulse.operators.network import fastest_paths
 from railpulse.operators.restatements import trip_versions
 from railpulse.plans.audit import count_outcomes
+from railpulse.plans.refresh import build_staging
 from railpulse.session import checkpoint_root
+from railpulse.sources.warehouse import laid_out
 from railpulse.streaming.jobs import KeyedSink
 from tests.golden import POLLS, golden_records
 
@@ -82,6 +85,33 @@ def test_fastest_paths_read_the_stops_once(records):
     assert seen.value == n
 
 
+def test_a_merge_shuffles_only_trips_that_both_sides_have(spark, large_sides, capsys):
+    schema = "train_id string, train_instance_date string, stop_number int, eta string"
+    keys = ["train_id", "train_instance_date", "stop_number"]
+    core = spark.createDataFrame([("1", "d", 1, "old"), ("1", "d", 2, "old"), ("2", "d", 1, "old"), (None, "d", 1, "old")], schema)
+    batch = spark.createDataFrame([("1", "d", 2, "new"), ("1", "d", 3, "new"), ("3", "d", 1, "new"), (None, "d", 1, "new")], schema)
+    merged = upsert(core, batch, keys)
+    assert "BroadcastHashJoin" in _plan(merged, capsys)
+    got = sorted((r.train_id or "", r.stop_number, r.eta) for r in merged.collect())
+    assert got == [
+        ("", 1, "new"), ("", 1, "old"), ("1", 1, "old"), ("1", 2, "new"), ("1", 3, "new"), ("2", 1, "old"), ("3", 1, "new"),
+    ]
+
+
+def test_stored_rows_of_the_same_layout_are_not_dealt_out_again(spark, capsys):
+    rows = spark.createDataFrame([("1", "d")], "train_id string, train_instance_date string")
+    assert "Exchange" in _plan(laid_out(rows, "on_time_train_instance")[0], capsys)
+    assert "Exchange" not in _plan(laid_out(rows, "on_time_train_instance", dealt=True)[0], capsys)
+
+
+def test_a_batch_keeps_each_trips_polls_together(spark, records, monkeypatch):
+    monkeypatch.setattr(observations, "DEALT_BYTES", 100)
+    work = f"{checkpoint_root(spark)}/test-batch-{uuid.uuid4().hex}"
+    build_staging(spark, records.orderBy("collected_at", F.desc("train_id")).coalesce(1), work)
+    kept = [(r.train_id, r.collected_at) for r in spark.read.parquet(f"{work}/records").coalesce(1).collect()]
+    assert len({t for t, _ in kept}) > 1 and kept == sorted(kept)
+
+
 def test_a_micro_batch_is_worked_out_once(spark):
     changed, seen = _counted(spark.createDataFrame([("a", 1), ("b", 2)], "code string, n int"))
     sink = KeyedSink(spark, f"{checkpoint_root(spark)}/test-sink-{uuid.uuid4().hex}", "counts", ["n"])
