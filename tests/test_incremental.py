@@ -53,10 +53,12 @@ def test_high_water_drops_late_rows(spark):
     assert merge_time_fact(None, older, late="drop").count() == 6
 
 
-def _land(spark, polls, landing):
+def _land(spark, polls, landing, ending=""):
     records = golden_records(spark, polls)
     fields = [c for c in records.columns if c != "file_name"]
-    files = records.groupBy("file_name").agg(F.to_json(F.collect_list(F.struct(*fields))).alias("content"))
+    files = records.groupBy(F.concat("file_name", F.lit(ending)).alias("file_name")).agg(
+        F.to_json(F.collect_list(F.struct(*fields))).alias("content")
+    )
     write_named_files(files, f"{landing}/datafiles", "file_name", "content").collect()
 
 
@@ -86,3 +88,14 @@ def test_refresh_restart_and_rerun(spark):
     series = refresh.wh.read("marts", "time_series_train")
     got = sorted((r.train_id, r.stop_number, r.delay_minutes) for r in series.collect())
     assert got == [("10", 1, None), ("10", 2, 6.0), ("10", 3, -1.5), ("20", 1, None), ("20", 2, 12.0)]
+
+
+def test_compressed_files_are_loaded_like_plain_ones(spark):
+    counts = []
+    for ending in ("", ".gz"):
+        base = f"{checkpoint_root(spark)}/test-refresh-{uuid.uuid4().hex}"
+        _land(spark, POLLS, f"{base}/lake", ending)
+        refresh = Refresh(spark, f"{base}/warehouse", f"{base}/lake")
+        assert refresh.run() == [1] and refresh.waiting_files() == []
+        counts.append(_counts(refresh))
+    assert counts[0] == counts[1] and counts[0]["train_time_fact"] == 12
